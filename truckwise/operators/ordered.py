@@ -82,37 +82,33 @@ def average_ranks(counts: DataFrame, groups: Sequence[str], value_col: str, coun
     return ranked.join(sizes, list(groups), "inner")
 
 
-def exact_quantiles(long_df: DataFrame, group: str, value_col: str, probs: Sequence[float],
+def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position ``(n - 1) * p`` per group.
 
     ``long_df`` holds one row per value (nulls are ignored).  Returns one row
     per group with columns ``q_0, q_1, ...`` in the order of ``probs``.
     """
-    counts = value_counts(long_df, [group], value_col)
-    cum = running_totals(counts, [group], value_col, ["n"], buckets)
-    sizes = counts.groupBy(group).agg(F.sum("n").alias("_size"))
-    targets = sizes.select(
-        group,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("t"),
-        "_size",
-    ).select(group, "t.qi", ((F.col("_size") - 1) * F.col("t.p")).alias("pos"))
+    groups = list(groups)
+    counts = value_counts(long_df, groups, value_col)
+    cum = running_totals(counts, groups, value_col, ["n"], buckets)
+    sizes = counts.groupBy(*groups).agg(F.sum("n").alias("_size"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+    targets = sizes.select(*groups, "_size", F.explode(wanted).alias("t")).select(
+        *groups, "t.qi", ((F.col("_size") - 1) * F.col("t.p")).alias("pos"))
     targets = targets.select(
-        group, "qi", "pos",
-        F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("k"),
-    ).dropDuplicates([group, "qi", "k"])
-    # Targets hold at most 2 rows per group and quantile.
-    hit = cum.join(
-        F.broadcast(targets),
-        (cum[group] == targets[group]) & (targets["k"] >= cum["cum_n"] - cum["n"]) & (targets["k"] < cum["cum_n"]),
-        "inner",
-    ).select(targets[group].alias(group), "qi", "pos", "k", F.col(value_col).alias("v"))
-    interp = hit.groupBy(group, "qi", "pos").agg(
+        *groups, "qi", "pos", F.explode(F.array_distinct(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long")))).alias("k"))
+    # Targets hold at most 2 rows per group and quantile; a value's rows sit at
+    # 0-based positions [cum_n - n, cum_n).
+    t = targets.alias("t")
+    c = cum.alias("c")
+    cond = [F.col(f"t.{g}").eqNullSafe(F.col(f"c.{g}")) for g in groups]
+    cond += [F.col("t.k") >= F.col("c.cum_n") - F.col("c.n"), F.col("t.k") < F.col("c.cum_n")]
+    joined = c.join(F.broadcast(t), cond, "inner")
+    hit = joined.select(*[F.col(f"t.{g}").alias(g) for g in groups], "t.qi", "t.pos", "t.k", F.col(f"c.{value_col}").alias("v"))
+    interp = hit.groupBy(*groups, "qi", "pos").agg(
         F.min_by("v", "k").alias("lo_v"), F.max_by("v", "k").alias("hi_v"), F.min("k").alias("lo_k")
-    ).select(
-        group, "qi",
-        (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (F.col("pos") - F.col("lo_k"))).alias("q"),
-    )
-    return interp.groupBy(group).pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
-        group, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]
+    ).select(*groups, "qi", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (F.col("pos") - F.col("lo_k"))).alias("q"))
+    return interp.groupBy(*groups).pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
+        *groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]
     )
