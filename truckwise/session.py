@@ -57,3 +57,10 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     base = ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return "/".join([base.rstrip("/"), "truckwise", tag, *parts])
+
+
+def ship_by_value(module) -> None:
+    """Pickle a module's functions by value, so Python workers need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
