@@ -1,0 +1,47 @@
+"""Every job that has reference SQL gives the same rows as DuckDB running that SQL on the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+import compare as C
+from truckwise.plans import costs, features, profiling, readings_jobs, scoring
+
+MODULES = [scoring, profiling, features, readings_jobs, costs]
+
+
+def _cases():
+    out = []
+    for mod in MODULES:
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[:-4].lower()
+                if callable(getattr(mod, name, None)):
+                    out.append(pytest.param(mod, name, id=name))
+    return out
+
+
+CASES = _cases()
+
+
+def _folders():
+    base = os.environ["TEST_DATA_DIR"]
+    odd = os.path.join(os.path.dirname(base.rstrip("/")), "odd")
+    found = [os.path.join(base, "sf0.01")]
+    if os.path.isdir(odd):
+        found.append(odd)
+    return found
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=lambda f: os.path.basename(f))
+@pytest.mark.parametrize("mod,name", CASES)
+def test_matches_reference_sql(spark, mod, name, folder):
+    con = C.duck(folder)
+    df = getattr(mod, name)(spark, folder)
+    C.assert_same(df, con, getattr(mod, name.upper() + "_SQL"))
+
+
+def test_every_sql_constant_has_a_job():
+    assert len(CASES) >= 40

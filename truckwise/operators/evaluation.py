@@ -204,6 +204,46 @@ def approx_roc_auc(df: DataFrame, groups: Sequence[str], bins: int = 1000) -> Da
                       F.try_divide(F.col("_w"), F.col("positives").cast("double") * F.col("negatives")).alias("auc"))
 
 
+def _arithmetic(grid: Sequence[float]) -> tuple[float, float] | None:
+    """(start, step) when ``grid[i] == start + i * step`` exactly in double arithmetic."""
+    if len(grid) < 2:
+        return None
+    start, step = grid[0], grid[1] - grid[0]
+    for i, t in enumerate(grid):
+        if start + i * step != t:
+            step = None
+            break
+    if step is None:
+        # The usual way to write such a grid: start + i * step with a round step.
+        step = round(grid[1] - grid[0], 12)
+        if any(start + i * step != t for i, t in enumerate(grid)):
+            return None
+    return start, step
+
+
+def grid_reach(score: Column, grid: Sequence[float]) -> Column:
+    """How many grid thresholds are <= score (the grid sorted ascending); 0 for a null score.
+
+    Arithmetic grids get an index from one division, corrected by comparing
+    with the two neighbouring grid values computed exactly as the grid was;
+    other grids compare against every value.
+    """
+    ar = _arithmetic(grid)
+    if ar is None:
+        grid_arr = F.array(*[F.lit(t) for t in grid])
+        return F.coalesce(F.size(F.filter(grid_arr, lambda t: t <= score)), F.lit(0))
+    start, step = ar
+    n = len(grid)
+
+    def t(i: Column) -> Column:
+        return F.lit(start) + i.cast("double") * F.lit(step)
+
+    k = F.least(F.greatest(F.floor((score - F.lit(start)) / F.lit(step)), F.lit(-1)), F.lit(n - 1)).cast("int")
+    up = F.when((k + 1 <= n - 1) & (t(k + 1) <= score), 1).otherwise(0)
+    down = F.when((k >= 0) & (t(k) > score), -1).otherwise(0)
+    return F.coalesce((k + 1 + up + down).cast("int"), F.lit(0))
+
+
 def cost_curve(df: DataFrame, groups: Sequence[str], grid: Sequence[float] | None = None,
                costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Counts and cost at every grid threshold (``score >= t``), one pass over the scores.
@@ -213,9 +253,12 @@ def cost_curve(df: DataFrame, groups: Sequence[str], grid: Sequence[float] | Non
     suffix sum over them gives the counts at every threshold.
     """
     grid = sorted(default_grid() if grid is None else [float(t) for t in grid])
+    if not groups:
+        one = cost_curve(df.withColumn("_all", F.lit(1)), ["_all"], grid, costs)
+        return one.drop("_all")
     g = len(grid)
     grid_arr = F.array(*[F.lit(t) for t in grid])
-    reached = df.select(*groups, "label", F.size(F.filter(grid_arr, lambda t: t <= F.col("score"))).alias("reached"))
+    reached = df.select(*groups, "label", grid_reach(F.col("score"), grid).alias("reached"))
     counts = reached.groupBy(*groups, "reached").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
     dense = counts.select(*groups).distinct().select(*groups, F.explode(F.sequence(F.lit(0), F.lit(g))).alias("reached"))

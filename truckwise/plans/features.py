@@ -26,8 +26,11 @@ class TrainingFeatures:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.readings = current_readings(spark, folder)
-        self.rows = training_rows(self.readings)
+        # Several small facts (kinds, plans, pairs) are read from the same
+        # training rows; keep them and their per-column statistics cached.
+        self.rows = training_rows(self.readings).persist()
         self.profile = Profile(self.rows)
+        self.profile.stats = self.profile.stats.persist()
         self._stats_rows = None
 
     def column_facts(self) -> list:

@@ -104,3 +104,55 @@ def vehicle_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_per_vehicle(latest_raw_readings(spark, folder))
     return with_home_depot(latest, spark, folder).select(
         "vehicle_id", "reading_id", "recorded_at", R.LABEL, "depot_id", "depot_name")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL.
+
+def _reference_sql():
+    from truckwise.plans.profiling import CLEAN_SQL, _sql_list, _sql_parse
+    from truckwise.functions.columns import PROFILER_MISSING_TOKENS
+
+    latest = """
+WITH latest AS (
+  SELECT * FROM air_readings
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) = 1
+)"""
+    prof = []
+    for c in ["reading_id", R.LABEL] + R.FEATURES:
+        if c in R.STRING_COLUMNS:
+            prof.append(f"CASE WHEN {c} IN ({_sql_list(PROFILER_MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}")
+        elif c in R.DOUBLE_FEATURES:
+            prof.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            prof.append(c)
+    drop_cols = [c for c in R.COLUMNS if c not in DEFAULT_DROP_LIST]
+    return {
+        "INGEST_READINGS_SQL": CLEAN_SQL + "\nSELECT * FROM c",
+        "NORMALIZE_MISSING_SQL": latest + "\nSELECT " + ", ".join(prof) + " FROM latest",
+        "COERCE_NUMERIC_SQL": latest + f"\nSELECT reading_id, {_sql_parse('kt_000')} AS kt_000, {_sql_parse('ku_000')} AS ku_000 FROM latest",
+        "DROP_UNLABELED_SQL": CLEAN_SQL + "\nSELECT reading_id, batch, class FROM c WHERE class IS NOT NULL",
+        "ENCODE_LABEL_SQL": CLEAN_SQL + "\nSELECT reading_id, class, CASE WHEN class = 'pos' THEN 1 ELSE 0 END AS label FROM c WHERE class IS NOT NULL",
+        "APPLY_DROP_LIST_SQL": latest + "\nSELECT " + ", ".join(drop_cols) + " FROM latest",
+        "CLASS_WEIGHTS_SQL": CLEAN_SQL + """
+SELECT reading_id, CASE WHEN class = 'pos' THEN 1 ELSE 0 END AS label, CASE WHEN class = 'pos' THEN 50.0e0 ELSE 1.0e0 END AS weight
+FROM c WHERE batch = 'history' AND class IS NOT NULL""",
+        "VEHICLE_LATEST_READING_SQL": latest + """,
+v AS (
+  SELECT vehicle_id, reading_id, recorded_at, class FROM latest
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY recorded_at DESC, reading_id DESC) = 1
+)
+SELECT v.vehicle_id, v.reading_id, v.recorded_at, v.class, d.depot_id, d.depot_name
+FROM v LEFT JOIN vehicles ve ON ve.vehicle_id = v.vehicle_id LEFT JOIN depots d ON d.depot_id = ve.depot_id""",
+    }
+
+
+_SQL = _reference_sql()
+INGEST_READINGS_SQL = _SQL["INGEST_READINGS_SQL"]
+NORMALIZE_MISSING_SQL = _SQL["NORMALIZE_MISSING_SQL"]
+COERCE_NUMERIC_SQL = _SQL["COERCE_NUMERIC_SQL"]
+DROP_UNLABELED_SQL = _SQL["DROP_UNLABELED_SQL"]
+ENCODE_LABEL_SQL = _SQL["ENCODE_LABEL_SQL"]
+APPLY_DROP_LIST_SQL = _SQL["APPLY_DROP_LIST_SQL"]
+CLASS_WEIGHTS_SQL = _SQL["CLASS_WEIGHTS_SQL"]
+VEHICLE_LATEST_READING_SQL = _SQL["VEHICLE_LATEST_READING_SQL"]

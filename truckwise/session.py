@@ -17,8 +17,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, AQE on, UI off."""
+def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings these jobs assume: UTC, AQE on, UI off.
+
+    ``checkpoint_dir`` is only for sessions without a cluster-wide setting,
+    such as local tests; a cluster names its shared folder itself.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -31,6 +36,8 @@ def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_part
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -38,14 +45,18 @@ def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_part
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when unset."""
-    current = spark.conf.get(CHECKPOINT_KEY, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="truckwise-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    """The shared checkpoint folder named by the session, or a local one made only when none is set."""
+    sc = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if current:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(current)
+        return current
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir()
+    current = tempfile.mkdtemp(prefix="truckwise-ckpt-")
+    sc.setCheckpointDir(current)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
