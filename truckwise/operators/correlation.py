@@ -56,7 +56,8 @@ def pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of average ranks taken within each pair's complete rows."""
     rows = pair_rows(df, columns)
-    joint = rows.groupBy(*PAIR, "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    # Read three times (two rankings and the final sums): keep it.
+    joint = rows.groupBy(*PAIR, "x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
     rx = average_ranks(joint.groupBy(*PAIR, "x").agg(F.sum("c").alias("n")), PAIR, "x")
     ry = average_ranks(joint.groupBy(*PAIR, "y").agg(F.sum("c").alias("n")), PAIR, "y")
     # Centre ranks on their known mean (n + 1) / 2 before multiplying, which

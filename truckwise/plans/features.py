@@ -16,7 +16,7 @@ from truckwise.operators import profile as P
 from truckwise.operators import projection as X
 from truckwise.operators import prune as PR
 from truckwise.plans.inputs import current_readings, label_expr, labelled, training_rows
-from truckwise.plans.profiling import STATS_SQL, Profile
+from truckwise.plans.profiling import STATS_SQL, Profile, long_sql
 from truckwise.sources import readings as R
 
 
@@ -279,3 +279,29 @@ HIGH_CORR_PAIRS_SQL = _PAIRS_SQL + "\nSELECT feature_a, feature_b, r, rank FROM
 TOP_PAIR_POINTS_SQL = _PAIRS_SQL + """
 SELECT s.rank AS pair_rank, p.reading_id, s.feature_a, s.feature_b, p.x, p.y
 FROM strong s JOIN prs p USING (feature_a, feature_b) WHERE s.rank <= 5"""
+
+IMPUTE_APPLY_SQL = _MEDIAN_SQL + """,
+nplan AS (
+  SELECT s.feature, CASE WHEN abs(s.skew) < 0.5 THEN s.mean ELSE m.med END AS value
+  FROM stats s LEFT JOIN med m USING (feature) WHERE s.kind = 'numeric'
+),
+tv AS (SELECT feature, value AS top_value, count AS top FROM cnt
+       QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) = 1),
+cplan AS (
+  SELECT s.feature, CASE WHEN tv.top / s.non_missing::DOUBLE > 0.5 THEN tv.top_value ELSE 'Missing' END AS value
+  FROM stats s LEFT JOIN tv USING (feature) WHERE s.kind = 'categorical' AND s.feature <> 'class'
+),
+lab AS (
+  SELECT *, CASE WHEN batch = 'history' THEN 'train'
+                 WHEN batch = 'current' AND recorded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 'valid'
+                 WHEN batch = 'current' THEN 'test' END AS split
+  FROM c WHERE class IS NOT NULL
+),
+lab_long AS (
+  """ + long_sql("lab", R.PROFILED, ", split") + """
+)
+SELECT l.reading_id, l.split, l.feature, coalesce(l.num, n.value) AS value_num, NULL::VARCHAR AS value_text
+FROM lab_long l JOIN nplan n USING (feature)
+UNION ALL
+SELECT l.reading_id, l.split, l.feature, NULL::DOUBLE, coalesce(l.text, p.value)
+FROM lab_long l JOIN cplan p USING (feature)"""

@@ -145,20 +145,20 @@ def missing_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL.
 
-def _sql_list(values) -> str:
+def sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _sql_parse(c: str) -> str:
+def sql_parse(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
-def _clean_select() -> str:
+def clean_select() -> str:
     cols = []
     for c in R.COLUMNS:
         if c in R.STRING_COLUMNS:
-            cols.append(f"CASE WHEN {c} IN ({_sql_list(READER_MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}")
+            cols.append(f"CASE WHEN {c} IN ({sql_list(READER_MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}")
         elif c in R.DOUBLE_FEATURES:
             cols.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
         else:
@@ -166,12 +166,12 @@ def _clean_select() -> str:
     return ",\n    ".join(cols)
 
 
-def _long_sql(source: str, columns, extra: str = "") -> str:
+def long_sql(source: str, columns, extra: str = "") -> str:
     parts = []
     for i, c in enumerate(columns, start=1):
         if c in R.STRING_COLUMNS:
             parts.append(f"SELECT reading_id{extra}, '{c}' AS feature, {i} AS position, true AS is_text, "
-                         f"{_sql_parse(c)} AS num, {c} AS text FROM {source}")
+                         f"{sql_parse(c)} AS num, {c} AS text FROM {source}")
         else:
             parts.append(f"SELECT reading_id{extra}, '{c}' AS feature, {i} AS position, false AS is_text, "
                          f"{c} AS num, NULL::VARCHAR AS text FROM {source}")
@@ -185,7 +185,7 @@ WITH latest AS (
 ),
 c AS (
   SELECT
-    {_clean_select()}
+    {clean_select()}
   FROM latest
 )"""
 
@@ -194,7 +194,7 @@ t AS (SELECT * FROM c WHERE batch = 'history' AND class IS NOT NULL)"""
 
 STATS_SQL = TRAIN_SQL + f""",
 long AS (
-  {_long_sql("t", R.PROFILED)}
+  {long_sql("t", R.PROFILED)}
 ),
 stats0 AS (
   SELECT feature, position, is_text, count(*) AS rows,
@@ -320,7 +320,7 @@ FROM c WHERE class IS NOT NULL GROUP BY batch, class"""
 MISSING_BY_BATCH_SQL = CLEAN_SQL + f""",
 lab AS (SELECT * FROM c WHERE class IS NOT NULL),
 long AS (
-  {_long_sql("lab", R.FEATURES, ", batch")}
+  {long_sql("lab", R.FEATURES, ", batch")}
 ),
 s AS (
   SELECT feature, position, batch,

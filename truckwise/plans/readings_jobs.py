@@ -110,7 +110,7 @@ def vehicle_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL.
 
 def _reference_sql():
-    from truckwise.plans.profiling import CLEAN_SQL, _sql_list, _sql_parse
+    from truckwise.plans.profiling import CLEAN_SQL, sql_list, sql_parse
     from truckwise.functions.columns import PROFILER_MISSING_TOKENS
 
     latest = """
@@ -121,7 +121,7 @@ WITH latest AS (
     prof = []
     for c in ["reading_id", R.LABEL] + R.FEATURES:
         if c in R.STRING_COLUMNS:
-            prof.append(f"CASE WHEN {c} IN ({_sql_list(PROFILER_MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}")
+            prof.append(f"CASE WHEN {c} IN ({sql_list(PROFILER_MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}")
         elif c in R.DOUBLE_FEATURES:
             prof.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
         else:
@@ -130,7 +130,7 @@ WITH latest AS (
     return {
         "INGEST_READINGS_SQL": CLEAN_SQL + "\nSELECT * FROM c",
         "NORMALIZE_MISSING_SQL": latest + "\nSELECT " + ", ".join(prof) + " FROM latest",
-        "COERCE_NUMERIC_SQL": latest + f"\nSELECT reading_id, {_sql_parse('kt_000')} AS kt_000, {_sql_parse('ku_000')} AS ku_000 FROM latest",
+        "COERCE_NUMERIC_SQL": latest + f"\nSELECT reading_id, {sql_parse('kt_000')} AS kt_000, {sql_parse('ku_000')} AS ku_000 FROM latest",
         "DROP_UNLABELED_SQL": CLEAN_SQL + "\nSELECT reading_id, batch, class FROM c WHERE class IS NOT NULL",
         "ENCODE_LABEL_SQL": CLEAN_SQL + "\nSELECT reading_id, class, CASE WHEN class = 'pos' THEN 1 ELSE 0 END AS label FROM c WHERE class IS NOT NULL",
         "APPLY_DROP_LIST_SQL": latest + "\nSELECT " + ", ".join(drop_cols) + " FROM latest",
