@@ -54,8 +54,8 @@ def test_probabilities_sum_to_one(data, fitted):
 
 
 def test_same_seed_same_scores(data):
-    a = B.positive_score(B.fit(data.split("train"), QUICK), data.split("valid"), ["reading_id", "score"]).collect()
-    b = B.positive_score(B.fit(data.split("train"), QUICK), data.split("valid"), ["reading_id", "score"]).collect()
+    a = B.positive_score(B.fit(data.split("train"), QUICK), data.split("valid"), ["reading_id"]).collect()
+    b = B.positive_score(B.fit(data.split("train"), QUICK), data.split("valid"), ["reading_id"]).collect()
     assert sorted(a) == sorted(b)
 
 

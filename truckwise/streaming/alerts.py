@@ -3,8 +3,9 @@
 Each micro-batch of current-batch snapshots is cleaned and merged into a
 bucketed table of the latest version per reading.  The readings it touched
 are scored (with the saved preparation plan, drop list and model) and their
-alert rows replaced: a correction that falls below the threshold withdraws
-its alert, one that rises above it raises one.  The alert table therefore
+rows in a bucketed score table replaced, each with an alert flag: a
+correction that falls below the threshold withdraws its alert, one that
+rises above it raises one.  The alert table therefore
 always equals batch scoring of the latest versions, late rows included.
 """
 
@@ -21,6 +22,7 @@ from truckwise.session import work_dir
 from truckwise.sources import readings as R
 from truckwise.streaming.ingest import (
     DEFAULT_BUCKETS,
+    has_buckets,
     merge_buckets,
     merge_readings,
     read_bucketed,
@@ -36,29 +38,33 @@ def score_readings(saved: SavedModel, readings: DataFrame) -> DataFrame:
     return B.positive_score(saved.model, rows, ALERT_COLUMNS[:-1])
 
 
-def replace_alerts(existing: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Alerts of the touched buckets: old alerts of untouched readings, plus the new ones."""
-    fresh = changes.where(F.col("_alert")).drop("_alert")
+def replace_scores(existing: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Scores of the touched buckets: old rows of readings not touched now, plus the new scores.
+
+    Every scored reading keeps a row (with its ``alert`` flag), so a bucket
+    that is touched is never empty and is always rewritten.
+    """
     if existing is None:
-        return fresh
+        return changes
     kept = existing.join(changes.select("reading_id"), "reading_id", "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(changes)
 
 
 def alert_batch(spark: SparkSession, saved: SavedModel, batch: DataFrame, latest_table: str, alerts_table: str,
                 buckets: int = DEFAULT_BUCKETS) -> None:
     current = batch.where(F.col("batch") == "current")
-    merge_readings(spark, latest_table, current, buckets)
+    if not merge_readings(spark, latest_table, current, buckets):
+        return
     touched = current.select("reading_id").distinct()
     latest = read_bucketed(spark, latest_table, R.SCHEMA).join(touched, "reading_id", "left_semi")
-    scored = score_readings(saved, latest).withColumn("_alert", F.col("score") >= F.lit(saved.threshold))
-    merge_buckets(spark, alerts_table, scored, "reading_id", replace_alerts, buckets)
+    scored = score_readings(saved, latest).withColumn("alert", F.col("score") >= F.lit(saved.threshold))
+    merge_buckets(spark, alerts_table, scored, "reading_id", replace_scores, buckets)
 
 
 def run_alert_stream(spark: SparkSession, saved: SavedModel, source: str, base: str, buckets: int = DEFAULT_BUCKETS,
                      max_files: int | None = None, available_now: bool = True):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(spark, saved, batch, f"{base}/latest", f"{base}/alerts", buckets)
+        alert_batch(spark, saved, batch, f"{base}/latest", f"{base}/scores", buckets)
 
     writer = stream_source(spark, source, max_files).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", f"{base}/checkpoint")
@@ -67,13 +73,11 @@ def run_alert_stream(spark: SparkSession, saved: SavedModel, source: str, base:
 
 
 def read_alerts(spark: SparkSession, base: str) -> DataFrame:
-    path = f"{base}/alerts"
-    from truckwise.sources import store
-
-    if not store.exists(spark, f"{path}/_SUCCESS"):
+    path = f"{base}/scores"
+    if not has_buckets(spark, path):
         return spark.createDataFrame([], "reading_id bigint, vehicle_id bigint, recorded_at timestamp, "
                                          "ingested_at timestamp, score double")
-    return read_bucketed(spark, path).select(*ALERT_COLUMNS)
+    return read_bucketed(spark, path).where(F.col("alert")).select(*ALERT_COLUMNS)
 
 
 def stream_inspection_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,11 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def has_buckets(spark: SparkSession, target: str) -> bool:
+    """True once the table holds at least one bucket folder."""
+    return any(n.startswith(BUCKET + "=") for n in store.list_dirs(spark, target))
+
+
 def read_bucketed(spark: SparkSession, target: str, schema=None) -> DataFrame:
     reader = spark.read
     df = reader.parquet(target)
@@ -39,20 +44,20 @@ def read_bucketed(spark: SparkSession, target: str, schema=None) -> DataFrame:
 
 
 def merge_buckets(spark: SparkSession, target: str, changes: DataFrame, key: str,
-                  resolve: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> None:
+                  resolve: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Rewrite the buckets of ``target`` that ``changes`` touch with ``resolve(existing_rows, changes)``.
 
     ``existing_rows`` are the target rows of the touched buckets only.  The
     merged rows are staged first, because a job cannot overwrite the files
-    it reads, then moved in bucket by bucket.
+    it reads, then moved in bucket by bucket.  Returns the touched buckets.
     """
     changes = changes.withColumn(BUCKET, bucket_of(key, buckets)).persist()
     try:
         # At most ``buckets`` values.
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
         if not touched:
-            return
-        if store.exists(spark, f"{target}/_SUCCESS"):
+            return touched
+        if has_buckets(spark, target):
             existing = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
             merged = resolve(existing.drop(BUCKET), changes.drop(BUCKET))
         else:
@@ -60,10 +65,11 @@ def merge_buckets(spark: SparkSession, target: str, changes: DataFrame, key: str
         merged = merged.withColumn(BUCKET, bucket_of(key, buckets))
         staging = f"{target}__staging/{uuid.uuid4().hex}"
         merged.write.partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(target))
         store.remove_own(spark, staging)
+        return touched
     finally:
         changes.unpersist()
 
@@ -74,10 +80,10 @@ def keep_latest(existing: DataFrame | None, changes: DataFrame) -> DataFrame:
     return R.latest_versions(both)
 
 
-def merge_readings(spark: SparkSession, target: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_readings(spark: SparkSession, target: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Clean raw snapshot rows and merge them into the cleaned readings table at ``target``."""
     cleaned = R.clean(rows.select(*R.COLUMNS))
-    merge_buckets(spark, target, R.latest_versions(cleaned), R.KEY, keep_latest, buckets)
+    return merge_buckets(spark, target, R.latest_versions(cleaned), R.KEY, keep_latest, buckets)
 
 
 def upsert_readings(spark: SparkSession, folder: str, split_at=(2025, 7, 1), batches: int = 3) -> DataFrame:
