@@ -22,7 +22,7 @@ def spark():
     from truckwise.session import build_session
 
     ckpt = tempfile.mkdtemp(prefix="truckwise-test-")
-    session = build_session("local[*]", "truckwise-tests", 8, checkpoint_dir=ckpt)
+    session = build_session("local[*]", "truckwise-tests", 8, checkpoint_dir=ckpt, driver_memory="8g")
     yield session
     session.stop()
 

@@ -5,20 +5,30 @@ Pair rows are generated inside the scan: every input row yields one
 so there is no self-join and no row ever meets another row.  Pearson is then
 one grouped aggregate with Spark's stable co-moment functions.  Spearman
 ranks within each pair's rows: distinct (pair, x, y) combinations are
-counted, each side's distinct values get exact average ranks from
-distributed running totals, and the centred rank products are summed.
+counted and each side gets exact average ranks.  Pairs proven small enough
+for one task (at most a million rows) are ranked and correlated per pair
+with pandas in ``applyInPandas``; larger ones rank distinct values with
+range-split running totals in the JVM (so a value held by a third of the
+rows is one counted row) and join the ranks back.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from truckwise.functions.columns import parse_number
-from truckwise.operators.ordered import average_ranks
+from truckwise.operators.ordered import ROWS_PER_BUCKET, average_ranks
+from truckwise.session import ship_by_value
+
+# Small pairs are ranked in Python workers; send this module's code with them.
+ship_by_value(sys.modules[__name__])
 
 PAIR = ["feature_a", "feature_b"]
 
@@ -53,18 +63,22 @@ def pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _all_pairs(df, columns, agg.select(*PAIR, "n", r.alias("r")))
 
 
-def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of average ranks taken within each pair's complete rows."""
+def spearman(df: DataFrame, columns: Sequence[str], max_pair_rows: int | None = None) -> DataFrame:
+    """Pearson correlation of average ranks taken within each pair's complete rows.
+
+    ``max_pair_rows`` is an upper bound on any pair's row count when the
+    caller knows one (such as the largest non-missing count of the columns);
+    otherwise it is counted.
+    """
     rows = pair_rows(df, columns)
-    # Read three times (two rankings and the final sums): keep it.
-    joint = rows.groupBy(*PAIR, "x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
-    rx = average_ranks(joint.groupBy(*PAIR, "x").agg(F.sum("c").alias("n")), PAIR, "x")
-    ry = average_ranks(joint.groupBy(*PAIR, "y").agg(F.sum("c").alias("n")), PAIR, "y")
-    # Centre ranks on their known mean (n + 1) / 2 before multiplying, which
-    # keeps the sums small and exact enough for very long columns.
-    cx = rx.select(*PAIR, "x", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("rx"))
-    cy = ry.select(*PAIR, "y", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("ry"))
-    ranked = joint.join(cx, [*PAIR, "x"], "inner").join(cy, [*PAIR, "y"], "inner")
+    largest = max_pair_rows
+    if largest is None:
+        largest = rows.groupBy(*PAIR).count().agg(F.max("count")).first()[0] or 0
+    if largest <= ROWS_PER_BUCKET:
+        return _all_pairs(df, columns, _spearman_per_pair(rows))
+    ranked = _ranked_by_ranges(rows)
+    # Ranks are centred on their known mean (n + 1) / 2 before multiplying,
+    # which keeps the sums small and exact enough for very long columns.
     agg = ranked.groupBy(*PAIR).agg(
         F.sum("c").alias("n"),
         F.sum(F.col("c") * F.col("rx") * F.col("ry")).alias("_sxy"),
@@ -76,6 +90,41 @@ def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _all_pairs(df, columns, agg.select(*PAIR, "n", r.alias("r")))
 
 
+def centred_rank_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    """Spearman r of two equal-length arrays: average ranks, centred on (n + 1) / 2."""
+    n = len(x)
+    if n < 2:
+        return None
+    rx = pd.Series(x).rank(method="average").to_numpy() - (n + 1) / 2.0
+    ry = pd.Series(y).rank(method="average").to_numpy() - (n + 1) / 2.0
+    sxx, syy = float(rx @ rx), float(ry @ ry)
+    if sxx <= 0 or syy <= 0:
+        return None
+    return float(rx @ ry) / float(np.sqrt(sxx * syy))
+
+
+def _spearman_per_pair(rows: DataFrame) -> DataFrame:
+    """Pairs known to hold at most ``ROWS_PER_BUCKET`` rows each: rank and correlate each pair in one task."""
+
+    def one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = centred_rank_correlation(pdf["x"].to_numpy(), pdf["y"].to_numpy())
+        return pd.DataFrame({"feature_a": [pdf["feature_a"].iloc[0]], "feature_b": [pdf["feature_b"].iloc[0]],
+                             "n": [len(pdf)], "r": [r]})
+
+    return rows.groupBy(*PAIR).applyInPandas(one_pair, "feature_a string, feature_b string, n long, r double")
+
+
+def _ranked_by_ranges(rows: DataFrame) -> DataFrame:
+    """Large pairs: rank distinct values per side with range-split running totals, then join back."""
+    # Read three times (two rankings and the final sums): keep it.
+    joint = rows.groupBy(*PAIR, "x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
+    rx = average_ranks(joint.groupBy(*PAIR, "x").agg(F.sum("c").alias("n")), PAIR, "x")
+    ry = average_ranks(joint.groupBy(*PAIR, "y").agg(F.sum("c").alias("n")), PAIR, "y")
+    cx = rx.select(*PAIR, "x", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("rx"))
+    cy = ry.select(*PAIR, "y", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("ry"))
+    return joint.join(cx, [*PAIR, "x"], "inner").join(cy, [*PAIR, "y"], "inner").select(*PAIR, "c", "rx", "ry")
+
+
 def _all_pairs(df: DataFrame, columns: Sequence[str], found: DataFrame) -> DataFrame:
     """Every pair a < b, with n = 0 and r null where no row has both values."""
     names = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]

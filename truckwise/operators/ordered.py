@@ -10,9 +10,11 @@ on large tables.  The helpers here split each group into value ranges:
 3. per-range totals (``groups x buckets`` rows) give exclusive offsets;
 4. a window per (group, range) adds the local running total.
 
-Each window partition holds roughly ``1 / buckets`` of a group's rows, and a
-value repeated a million times is still a single row when callers feed
-distinct values with their counts, as every operator here does.
+Each window partition holds roughly ``1 / buckets`` of a group's rows; the
+bucket count grows with the largest group (one range when every group has
+under a million rows, where steps 1-3 are skipped).  A value repeated a
+million times is still a single row when callers feed distinct values with
+their counts, as every operator here does.
 """
 
 from __future__ import annotations
@@ -22,8 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-SKETCH_ACCURACY = 10_000
+MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 1_000_000
+SKETCH_ACCURACY = 20_000
+
+
+def bucket_count(df: DataFrame, groups: Sequence[str]) -> int:
+    """Ranges per group so that one range holds at most about a million rows of the largest group."""
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET))))
 
 
 def running_totals(
@@ -31,17 +40,24 @@ def running_totals(
     groups: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the group whose ``order_col`` is <= this row's.
 
     Ties are included together (a range frame), so the result does not depend
-    on row order.  ``groups`` must name at least one column.
+    on row order.  ``groups`` must name at least one column.  ``buckets``
+    defaults to a count sized from the largest group.
     """
     groups = list(groups)
     if not groups:
         raise ValueError("running_totals needs at least one group column")
+    if buckets is None:
+        buckets = bucket_count(df, groups)
+    if buckets <= 1:
+        # Every group fits one window partition: no ranges or offsets needed.
+        whole = Window.partitionBy(*groups).orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(v).over(whole).alias(f"{prefix}{v}") for v in value_cols])
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*groups).agg(F.percentile_approx(order_col, probs, SKETCH_ACCURACY).alias("_cuts"))
     # One row per group with ``buckets - 1`` cut points: Spark broadcasts it
@@ -69,7 +85,7 @@ def value_counts(df: DataFrame, groups: Sequence[str], value_col: str, count_col
 
 
 def average_ranks(counts: DataFrame, groups: Sequence[str], value_col: str, count_col: str = "n",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Average 1-based rank of each distinct value within its group (ties share the mean position).
 
     Input: one row per (groups, value) with its count.  Output adds ``rank``
@@ -83,7 +99,7 @@ def average_ranks(counts: DataFrame, groups: Sequence[str], value_col: str, coun
 
 
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position ``(n - 1) * p`` per group.
 
     ``long_df`` holds one row per value (nulls are ignored).  Returns one row

@@ -146,7 +146,11 @@ def correlations(tf: TrainingFeatures, method: str = "spearman", n: int | None =
     pos = tf.positions()
     cols = sorted(tf.most_complete(n), key=pos.__getitem__)
     rows = tf.rows.select(*cols)
-    return C.spearman(rows, cols) if method == "spearman" else C.pearson(rows, cols)
+    if method != "spearman":
+        return C.pearson(rows, cols)
+    # A pair has no more rows than its less complete column.
+    present = {r["feature"]: r["non_missing"] for r in tf.column_facts()}
+    return C.spearman(rows, cols, max(present[c] for c in cols) if cols else 0)
 
 
 def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,18 +63,13 @@ def training_rows(readings: DataFrame, batch: str = "history") -> DataFrame:
 def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per (model_version, reading_id) the latest non-null score (ties: larger score_id).
 
-    The scores are hash-partitioned on ``reading_id`` once; that partitioning
-    serves both this window (its keys include ``reading_id``) and the join to
-    the readings, so the scores shuffle a single time.
+    The ``row_number`` filter lets Spark keep one row per key in each map
+    task before the shuffle, so a reading scored very many times shuffles a
+    handful of rows; the reduced scores then join the readings.
     """
     scores = table(spark, folder, "risk_scores").select("score_id", "reading_id", "model_version", "scored_at", "score")
     w = Window.partitionBy("model_version", "reading_id").orderBy(F.col("scored_at").desc(), F.col("score_id").desc())
-    latest = (
-        scores.repartition("reading_id")
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .drop("_r")
-    )
+    latest = scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     return latest.where(F.col("score").isNotNull())
 
 

@@ -481,3 +481,23 @@ def inspection_list(spark: SparkSession, folder: str) -> DataFrame:
     target = work_dir(spark, folder, "inspection_list")
     listed.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def export_model(spark: SparkSession, saved: SavedModel, path: str) -> DataFrame:
+    """Write a saved model, its preparation and its threshold to ``path``; one row per part written."""
+    meta = saved.meta
+    settings = B.Settings(**{k: meta[k] for k in B.Settings().as_row()})
+    threshold = {k: meta[k] for k in ("grid_index", "threshold", "valid_cost")}
+    costs = E.Costs(meta["cost_tp"], meta["cost_fp"], meta["cost_fn"])
+    save_model(spark, path, saved.model, saved.prep, settings, threshold, costs)
+    parts = [("gbt", f"{path}/gbt/data"), ("prep", f"{path}/prep"), ("meta", f"{path}/meta")]
+    rows = [(name, p, spark.read.parquet(p).count()) for name, p in parts]
+    return spark.createDataFrame(rows, "part string, path string, rows bigint")
+
+
+def model_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the tuned model with its plan, drop list, features, costs and threshold to a fresh folder."""
+    import uuid
+
+    saved = ensure_model(spark, folder)
+    return export_model(spark, saved, work_dir(spark, folder, "exports", uuid.uuid4().hex))

@@ -259,8 +259,7 @@ def evaluate(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored(spark, folder).persist()
     valid = scored.where(F.col("split") == "valid")
     best = E.cheapest_threshold(E.cost_curve(valid, VERSION), VERSION).select("model_version", "threshold")
-    # One row per model version.
-    test = scored.where(F.col("split") == "test").join(F.broadcast(best), VERSION, "inner")
+    test = scored.where(F.col("split") == "test").join(best, VERSION, "inner")
     counts = E.outcome_counts(test, VERSION + ["threshold"], F.when(F.col("score") >= F.col("threshold"), 1).otherwise(0))
     auc = E.roc_auc(test.select("model_version", "label", "score"), VERSION).select("model_version", "auc")
     return counts.join(auc, VERSION, "inner").select(

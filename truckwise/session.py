@@ -18,7 +18,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings these jobs assume: UTC, AQE on, UI off.
 
     ``checkpoint_dir`` is only for sessions without a cluster-wide setting,
@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app: str = "truckwise", shuffle_part
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
