@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers to compare a Spark result with plain SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

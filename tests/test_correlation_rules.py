@@ -64,3 +64,22 @@ def test_pca_matches_numpy(spark):
     want = X.fix_signs(vecs[:, order[:2]])
     assert comps == pytest.approx(want, abs=1e-8)
     assert ratios == pytest.approx(vals[order[:2]] / vals.sum())
+
+
+def test_range_path_matches_per_pair_path(spark, monkeypatch):
+    from truckwise.operators import ordered
+
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 7, 600).astype(float)
+    y = np.where(rng.random(600) < 0.2, np.nan, x * 2 + rng.normal(size=600))
+    z = np.where(rng.random(600) < 0.5, 0.0, rng.normal(size=600))  # a value held by half the rows
+    rows = [tuple(None if np.isnan(v) else float(v) for v in t) for t in zip(x, y, z)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    cols = ["a", "b", "c"]
+    per_pair = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols).collect()}
+    # Tiny ranges force several range buckets per pair on the distinct-value path.
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 40)
+    ranged = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols, 10**12).collect()}
+    assert per_pair.keys() == ranged.keys()
+    for k, (n, r) in per_pair.items():
+        assert ranged[k][0] == n and ranged[k][1] == pytest.approx(r, abs=1e-12)

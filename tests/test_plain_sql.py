@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running that SQL on the same tables."""
+"""Every job with a plain-SQL statement of its result gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=lambda f: os.path.basename(f))
 @pytest.mark.parametrize("mod,name", CASES)
-def test_matches_reference_sql(spark, mod, name, folder):
+def test_matches_plain_sql(spark, mod, name, folder):
     con = C.duck(folder)
     df = getattr(mod, name)(spark, folder)
     C.assert_same(df, con, getattr(mod, name.upper() + "_SQL"))

@@ -210,7 +210,7 @@ def prune_lower_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results in plain SQL, run on DuckDB by the tests.
 
 _MEDIAN_SQL = STATS_SQL + """,
 med AS (SELECT feature, median(num) AS med FROM long WHERE num IS NOT NULL GROUP BY feature)"""

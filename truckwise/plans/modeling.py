@@ -124,8 +124,11 @@ def write_prepared(spark: SparkSession, folder: str, out: str) -> Preparation:
     prep = fit_preparation(tf)
     lab = labelled(tf.readings)
     rows = prep.apply(lab, keep=("reading_id", "split", F.col("label").cast("int").alias("label")))
+    # Three writes read the same prepared rows; compute them once.
+    rows = rows.persist()
     for split in SPLITS:
         rows.where(F.col("split") == split).write.mode("overwrite").parquet(f"{out}/{split}")
+    rows.unpersist()
     prep.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/plan")
     PR.drops_frame(spark, prep.dropped).coalesce(1).write.mode("overwrite").parquet(f"{out}/drop_list")
     store.write_marker(spark, f"{out}/_COMPLETE")
@@ -445,7 +448,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_and_evaluate(spark: SparkSession, folder: str, grid=MODEL_GRID) -> DataFrame:
-    """Sweep the grid on valid with the saved model, then judge test at the cheapest threshold."""
+    """Sweep the grid on valid with the saved model, then measure test at the cheapest threshold."""
     saved = ensure_model(spark, folder)
     data = ModelData(spark, folder)
     valid = B.positive_score(saved.model, data.split("valid"), ["label"])

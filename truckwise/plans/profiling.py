@@ -143,7 +143,7 @@ def missing_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results in plain SQL, run on DuckDB by the tests.
 
 def sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)

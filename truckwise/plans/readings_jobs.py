@@ -107,9 +107,9 @@ def vehicle_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results in plain SQL, run on DuckDB by the tests.
 
-def _reference_sql():
+def _plain_sql():
     from truckwise.plans.profiling import CLEAN_SQL, sql_list, sql_parse
     from truckwise.functions.columns import PROFILER_MISSING_TOKENS
 
@@ -147,7 +147,7 @@ FROM v LEFT JOIN vehicles ve ON ve.vehicle_id = v.vehicle_id LEFT JOIN depots d
     }
 
 
-_SQL = _reference_sql()
+_SQL = _plain_sql()
 INGEST_READINGS_SQL = _SQL["INGEST_READINGS_SQL"]
 NORMALIZE_MISSING_SQL = _SQL["NORMALIZE_MISSING_SQL"]
 COERCE_NUMERIC_SQL = _SQL["COERCE_NUMERIC_SQL"]

@@ -1,4 +1,4 @@
-"""Jobs that judge the risk scores of models already in service.
+"""Jobs that evaluate the risk scores of models already in service.
 
 Every job starts from ``scored_readings``: each model version's latest score
 of a labelled reading.  The ``*_SQL`` constants state the same results in
