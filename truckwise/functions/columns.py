@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text the sensor-file reader treats as a missing value, matched exactly
 # (case-sensitive, untrimmed): the empty string, the project's own "na",
@@ -49,6 +50,13 @@ def parse_number(c: str | Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def as_number(df, name: str) -> Column:
+    """A column of ``df`` as a double: text parsed as a number where it parses, numbers cast."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return parse_number(name)
+    return F.col(name).cast("double")
+
+
 def null_tokens(c: str | Column, tokens=READER_MISSING_TOKENS) -> Column:
     """Null when the text equals one of ``tokens``; other text unchanged."""
     c = col(c)

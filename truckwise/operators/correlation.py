@@ -21,9 +21,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from truckwise.functions.columns import parse_number
+from truckwise.functions.columns import as_number
 from truckwise.operators.ordered import ROWS_PER_BUCKET, average_ranks
 from truckwise.session import ship_by_value
 
@@ -33,14 +32,9 @@ ship_by_value(sys.modules[__name__])
 PAIR = ["feature_a", "feature_b"]
 
 
-def numeric_value(df: DataFrame, name: str) -> Column:
-    t = df.schema[name].dataType
-    return parse_number(name) if isinstance(t, T.StringType) else F.col(name).cast("double")
-
-
 def pair_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (input row, pair a < b in list order) where both values are present."""
-    vals = {c: numeric_value(df, c) for c in columns}
+    vals = {c: as_number(df, c) for c in columns}
     pairs = []
     for i, a in enumerate(columns):
         for b in columns[i + 1:]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truckwise.functions.columns import as_number
 from truckwise.operators import correlation as C
 from truckwise.operators import impute as I
 from truckwise.operators import profile as P
@@ -178,7 +179,7 @@ def top_pair_points(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     rows = tf.rows
     cells = [F.struct(F.lit(int(p["rank"])).alias("pair_rank"), F.lit(p["feature_a"]).alias("feature_a"),
                       F.lit(p["feature_b"]).alias("feature_b"),
-                      C.numeric_value(rows, p["feature_a"]).alias("x"), C.numeric_value(rows, p["feature_b"]).alias("y"))
+                      as_number(rows, p["feature_a"]).alias("x"), as_number(rows, p["feature_b"]).alias("y"))
              for p in top]
     out = rows.select("reading_id", F.explode(F.array(*cells)).alias("_p")).select("_p.pair_rank", "reading_id", "_p.feature_a",
                                                                                   "_p.feature_b", "_p.x", "_p.y")

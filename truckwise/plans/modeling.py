@@ -24,6 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from truckwise.functions.columns import as_number
 from truckwise.operators import boosting as B
 from truckwise.operators import evaluation as E
 from truckwise.operators import impute as I
@@ -65,10 +66,9 @@ class Preparation:
 
     def apply(self, readings: DataFrame, keep=("reading_id",)) -> DataFrame:
         """Filled, pruned feature columns (doubles, never null) beside ``keep``."""
-        text = set(R.STRING_COLUMNS)
         cols = []
         for f in self.features:
-            raw = FE.C.numeric_value(readings, f) if f in text else F.col(f).cast("double")
+            raw = as_number(readings, f)
             fill = self.numeric.get(f, self.binary.get(f))
             cols.append(F.coalesce(raw, F.lit(float(fill))).alias(f))
         return readings.select(*keep, *cols)

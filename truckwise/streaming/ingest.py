@@ -37,9 +37,8 @@ def has_buckets(spark: SparkSession, target: str) -> bool:
 
 
 def read_bucketed(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    reader = spark.read
-    df = reader.parquet(target)
-    df = df.drop(BUCKET)
+    """The table without its bucket column, in ``schema``'s column order when given."""
+    df = spark.read.parquet(target).drop(BUCKET)
     return df if schema is None else df.select(*[f.name for f in schema.fields])
 
 
