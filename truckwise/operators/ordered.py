@@ -106,7 +106,8 @@ def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, p
     per group with columns ``q_0, q_1, ...`` in the order of ``probs``.
     """
     groups = list(groups)
-    counts = value_counts(long_df, groups, value_col)
+    # Read for the range count, the running totals and the group sizes.
+    counts = value_counts(long_df, groups, value_col).persist()
     cum = running_totals(counts, groups, value_col, ["n"], buckets)
     sizes = counts.groupBy(*groups).agg(F.sum("n").alias("_size"))
     wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])

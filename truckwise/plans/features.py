@@ -31,7 +31,6 @@ class TrainingFeatures:
         # training rows; keep them and their per-column statistics cached.
         self.rows = training_rows(self.readings).persist()
         self.profile = Profile(self.rows)
-        self.profile.stats = self.profile.stats.persist()
         self._stats_rows = None
 
     def column_facts(self) -> list:

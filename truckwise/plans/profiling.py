@@ -22,18 +22,23 @@ BATCH = ["batch"]
 class Profile:
     """The long form, column statistics and category counts of one set of rows.
 
-    Building it is lazy; the jobs below pick the parts they need, and Spark
-    reuses the shared exchanges within one query.
+    The statistics (a row per column) and the category counts (a row per
+    distinct category) are small and feed several report sections each, so
+    they are cached: the rows are scanned and de-duplicated once for each,
+    not once per section.
     """
 
     def __init__(self, rows: DataFrame, columns=tuple(R.PROFILED), groups=()):
         self.groups = list(groups)
         self.long = P.unpivot(rows, list(columns), self.groups)
-        self.stats = P.column_stats(self.long, self.groups)
+        self.stats = P.column_stats(self.long, self.groups).persist()
+        self._counts = None
 
     @property
     def counts(self) -> DataFrame:
-        return P.text_value_counts(self.long, self.stats, self.groups)
+        if self._counts is None:
+            self._counts = P.text_value_counts(self.long, self.stats, self.groups).persist()
+        return self._counts
 
     def numeric_summary(self, exact: bool = True) -> DataFrame:
         return P.numeric_summary(self.long, self.stats, 10, self.groups, exact)
