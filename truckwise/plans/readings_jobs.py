@@ -95,9 +95,11 @@ def latest_per_vehicle(readings: DataFrame, columns=("reading_id", "recorded_at"
 
 
 def with_home_depot(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    vehicles = table(spark, folder, "vehicles").select("vehicle_id", "depot_id")
+    """Add the vehicle's home ``depot_id`` and ``depot_name``; both null when the vehicle or its depot is unknown."""
+    vehicles = table(spark, folder, "vehicles").select("vehicle_id", F.col("depot_id").alias("_home"))
     depots = table(spark, folder, "depots").select("depot_id", "depot_name")
-    return df.join(vehicles, "vehicle_id", "left").join(depots, "depot_id", "left")
+    homed = df.join(vehicles, "vehicle_id", "left")
+    return homed.join(depots, homed["_home"] == depots["depot_id"], "left").drop("_home")
 
 
 def vehicle_latest_reading(spark: SparkSession, folder: str) -> DataFrame:

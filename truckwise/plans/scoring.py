@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from truckwise.functions.columns import READER_MISSING_TOKENS
 from truckwise.operators import evaluation as E
-from truckwise.plans.inputs import current_readings, latest_scores, scored_readings as _scored, table
+from truckwise.plans.inputs import current_readings, latest_scores, scored_readings as _scored
+from truckwise.plans.readings_jobs import with_home_depot
 
 VERSION = ["model_version"]
 VERSION_SPLIT = ["model_version", "split"]
@@ -301,12 +302,10 @@ def inspections_by_depot(spark: SparkSession, folder: str, version: str = "gbt-2
     scores = latest_scores(spark, folder).where(F.col("model_version") == version)
     readings = current_readings(spark, folder).select("reading_id", "vehicle_id")
     flagged = scores.where(F.col("score") >= threshold).join(readings, "reading_id", "inner")
-    vehicles = table(spark, folder, "vehicles").select("vehicle_id", "depot_id")
-    depots = table(spark, folder, "depots").select("depot_id", "depot_name")
     # Pre-aggregate per vehicle before the dimension joins: a test-rig truck
     # with a large share of readings becomes one row.
     per_vehicle = flagged.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
-    homed = per_vehicle.join(vehicles, "vehicle_id", "left").join(depots, "depot_id", "left")
+    homed = with_home_depot(per_vehicle, spark, folder)
     return homed.groupBy("depot_id", "depot_name").agg(
         F.count_distinct("vehicle_id").alias("flagged_vehicles"), F.sum("n").cast("long").alias("flagged_readings")
     )
