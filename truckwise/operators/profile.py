@@ -138,6 +138,12 @@ def numeric_summary(long: DataFrame, stats: DataFrame, n: int = 10, groups: Sequ
     )
 
 
+def top_numeric(stats: DataFrame, n: int, groups: Sequence[str] = ()) -> DataFrame:
+    """The n most complete numeric columns with rank, count, min, max and sample std (no quartiles)."""
+    return most_complete(stats, NUMERIC, n, groups).select(
+        *groups, "feature", "rank", F.col("n").alias("count"), "min", "max", "std")
+
+
 def histogram(long: DataFrame, summary: DataFrame, top: int = 6, groups: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins, k = ceil(log2 n) + 1, over the ``top`` first columns of ``summary``."""
     keys = [*groups, "feature"]

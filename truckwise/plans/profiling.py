@@ -70,12 +70,12 @@ def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     p = training_profile(spark, folder)
-    return P.histogram(p.long, p.numeric_summary(exact=False), 6)
+    return P.histogram(p.long, P.top_numeric(p.stats, 6), 6)
 
 
 def density_curve(spark: SparkSession, folder: str) -> DataFrame:
     p = training_profile(spark, folder)
-    return P.density_curve(p.long, p.numeric_summary(exact=False), 6, 200)
+    return P.density_curve(p.long, P.top_numeric(p.stats, 6), 6, 200)
 
 
 def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
