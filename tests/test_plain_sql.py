@@ -28,10 +28,12 @@ CASES = _cases()
 
 def _folders():
     base = os.environ["TEST_DATA_DIR"]
-    odd = os.path.join(os.path.dirname(base.rstrip("/")), "odd")
     found = [os.path.join(base, "sf0.01")]
-    if os.path.isdir(odd):
-        found.append(odd)
+    # A small copy of the tables with nulls, repeated rows and repeated keys, when present.
+    for odd in (os.path.join(base, "odd"), os.path.join(os.path.dirname(base.rstrip("/")), "odd")):
+        if os.path.isdir(odd):
+            found.append(odd)
+            break
     return found
 
 
