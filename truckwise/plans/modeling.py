@@ -190,7 +190,9 @@ TRIAL_SCHEMA = ("trial int, max_iter int, step_size double, max_depth int, min_i
 
 
 def recorded_trials(spark: SparkSession, trials_dir: str) -> dict[int, tuple]:
-    names = [n for n in store.list_dirs(spark, trials_dir) if n.startswith("trial_")]
+    """Completed trial records; a record whose write did not finish is ignored and its trial reruns."""
+    names = [n for n in store.list_dirs(spark, trials_dir)
+             if n.startswith("trial_") and store.exists(spark, f"{trials_dir}/{n}/_SUCCESS")]
     if not names:
         return {}
     rows = spark.read.schema(TRIAL_SCHEMA).parquet(*[f"{trials_dir}/{n}" for n in names]).collect()
