@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.functions.columns import READER_MISSING_TOKENS
+from truckwise.functions.columns import READER_MISSING_TOKENS, utc_date
 from truckwise.operators import evaluation as E
-from truckwise.plans.inputs import current_readings, latest_scores, scored_readings as _scored
+from truckwise.plans.inputs import current_readings, labelled, latest_scores, scored_readings as _scored
 from truckwise.plans.readings_jobs import with_home_depot
 
 VERSION = ["model_version"]
@@ -183,6 +183,18 @@ SELECT model_version, split, count(*) AS rows, count(*) FILTER (WHERE label = 1)
        500 * count(*) FILTER (WHERE label = 1) AS cost_none
 FROM scored JOIN auc USING (model_version, split) GROUP BY model_version, split"""
 
+MONTHLY_FLAG_RATE_SQL = SCORED_SQL + """
+, m AS (
+  SELECT s.*, date_trunc('month', (lab.recorded_at AT TIME ZONE 'UTC'))::DATE AS month
+  FROM scored s JOIN lab USING (reading_id)
+)
+SELECT model_version, month, count(*) AS rows, count(*) FILTER (WHERE score >= 0.021e0) AS flagged,
+       count(*) FILTER (WHERE score >= 0.021e0) / count(*)::DOUBLE AS flag_share,
+       count(*) FILTER (WHERE label = 1) AS positives,
+       25 * count(*) FILTER (WHERE label = 1 AND score >= 0.021e0) + 10 * count(*) FILTER (WHERE label = 0 AND score >= 0.021e0)
+       + 500 * count(*) FILTER (WHERE label = 1 AND score < 0.021e0) AS cost
+FROM m GROUP BY model_version, month"""
+
 BASELINE_COSTS_SQL = READINGS_SQL + """
 SELECT split, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
        500 * count(*) FILTER (WHERE label = 1) AS cost_none,
@@ -281,10 +293,26 @@ def score_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_flag_rate(spark: SparkSession, folder: str, threshold: float = E.PUBLISHED_THRESHOLD) -> DataFrame:
+    """Per model version and UTC month of recording: scored rows, flagged rows, their share, positives and cost.
+
+    A flag share or cost that moves while the positive share does not is a
+    sign that a deployed model has drifted.
+    """
+    months = current_readings(spark, folder).select("reading_id", F.date_trunc("month", utc_date("recorded_at")).cast("date").alias("month"))
+    scored = _scored(spark, folder).join(months, "reading_id", "inner")
+    counts = E.outcome_counts(scored, ["model_version", "month"], E.predict("score", threshold))
+    rows = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    flagged = F.col("tp") + F.col("fp")
+    return counts.select(
+        "model_version", "month", rows.alias("rows"), flagged.alias("flagged"),
+        (flagged / rows).alias("flag_share"), (F.col("tp") + F.col("fn")).alias("positives"),
+        E.cost_expr(F.col("tp"), F.col("fp"), F.col("fn")).cast("long").alias("cost"),
+    )
+
+
 def baseline_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Cost per split of inspecting nobody and of inspecting every vehicle."""
-    from truckwise.plans.inputs import labelled
-
     lab = labelled(current_readings(spark, folder))
     c = E.DEFAULT_COSTS
     agg = lab.groupBy("split").agg(F.count_if(F.col("label") == 1).alias("positives"),
