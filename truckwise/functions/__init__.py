@@ -1,0 +1 @@
+"""Column expressions shared across operators: missing tokens, number parsing, UTC dates, ratios."""

@@ -1,0 +1 @@
+"""Incremental jobs: bucketed upserts of the cleaned readings, streaming ingest and streaming alerts."""
