@@ -386,13 +386,19 @@ def refit_best(spark: SparkSession, folder: str, weighted: bool = True) -> DataF
 def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Validation log-loss (unweighted) and cost at score > 0.5 after each boosting round."""
     data = ModelData(spark, folder)
-    weighted_model(spark, folder, data)
-    path = work_dir(spark, folder, "weighted_model", "gbt")
-    trees, weights = B.tree_nodes(spark, path)
-    valid = spark.read.parquet(f"{data.path}/valid")
-    contrib = F.array(*[F.lit(float(w)) * B.tree_expression(t, data.prep.features) for t, w in zip(trees, weights)])
-    margins = F.transform(contrib, lambda _, i: F.aggregate(F.slice(contrib, 1, i + 1), F.lit(0.0), lambda a, b: a + b))
-    per_round = valid.select("label", F.posexplode(margins).alias("i", "m"))
+    model = weighted_model(spark, folder, data)
+    # Each tree's own prediction, computed by MLlib on the feature vector.
+    rows = data.split("valid").select("label", "features")
+    for i, tree in enumerate(model.trees):
+        rows = tree.copy().setPredictionCol(f"_t{i}").transform(rows)
+    contrib = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights)])
+    # One pass over the trees, carrying the running margin and the margins so far.
+    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("m"))
+    margins = F.aggregate(
+        contrib, start,
+        lambda acc, x: F.struct((acc["s"] + x).alias("s"), F.concat(acc["m"], F.array(acc["s"] + x)).alias("m")),
+        lambda acc: acc["m"])
+    per_round = rows.select("label", F.posexplode(margins).alias("i", "m"))
     m, y = F.col("m"), F.col("label")
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m))
     # -log p = log(1 + exp(-2m)) and -log(1 - p) = log(1 + exp(2m)), finite for any margin.
