@@ -98,3 +98,15 @@ def test_weighted_model_beats_both_policies(spark, data):
     best = E.cheapest_threshold(E.cost_curve(scored, [], M.MODEL_GRID), []).first()["cost"]
     counts = scored.groupBy().agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
     assert best <= min(500 * counts["p"], 25 * counts["p"] + 10 * counts["n"])
+
+
+def test_round_curve_ends_at_the_full_model(data, fitted):
+    import math
+
+    curve = B.round_curve(fitted, data.split("valid")).orderBy("round").collect()
+    assert [r["round"] for r in curve] == list(range(1, QUICK.max_iter + 1))
+    scored = B.positive_score(fitted, data.split("valid"), ["label"]).collect()
+    ll = sum(-math.log(r["score"]) if r["label"] == 1 else -math.log(1 - r["score"]) for r in scored) / len(scored)
+    cost = E.decision_cost(B.positive_score(fitted, data.split("valid"), ["label"]), [], 0.5, True).first()["cost"]
+    assert curve[-1]["logloss"] == pytest.approx(ll, rel=1e-9)
+    assert curve[-1]["cost"] == cost and all(float(r["cost"]).is_integer() for r in curve)

@@ -143,3 +143,32 @@ def split_counts(spark: SparkSession, model_path: str) -> DataFrame:
     data = spark.read.parquet(f"{model_path}/data").select("nodeData.*")
     return data.where(F.col("leftChild") >= 0).groupBy(F.col("split.featureIndex").alias("feature_index")).agg(
         F.count(F.lit(1)).alias("importance"))
+
+
+def round_curve(model: GBTClassificationModel, rows: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+    """Per boosting round i: mean log-loss (unweighted) and cost at score > 0.5 of the first i trees.
+
+    Each tree's prediction comes from MLlib; the running margins are built in
+    one pass over the trees, and the per-round sums are one grouped aggregate.
+    """
+    scored = rows.select("label", "features")
+    for i, tree in enumerate(model.trees):
+        scored = tree.copy().setPredictionCol(f"_t{i}").transform(scored)
+    contrib = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights)])
+    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("m"))
+    margins = F.aggregate(
+        contrib, start,
+        lambda acc, x: F.struct((acc["s"] + x).alias("s"), F.concat(acc["m"], F.array(acc["s"] + x)).alias("m")),
+        lambda acc: acc["m"])
+    per_round = scored.select("label", F.posexplode(margins).alias("i", "m"))
+    m, y = F.col("m"), F.col("label")
+    # MLlib's probability of label 1 is 1 / (1 + exp(-2 margin)).
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m))
+    # -log p = log(1 + exp(-2m)) and -log(1 - p) = log(1 + exp(2m)), finite for any margin.
+    loss = F.when(y == 1, F.log1p(F.exp(F.lit(-2.0) * m))).otherwise(F.log1p(F.exp(F.lit(2.0) * m)))
+    pred = p > 0.5
+    agg = per_round.groupBy("i").agg(
+        F.avg(loss).alias("logloss"),
+        (F.lit(costs.tp) * F.count_if(pred & (y == 1)) + F.lit(costs.fp) * F.count_if(pred & (y == 0))
+         + F.lit(costs.fn) * F.count_if(~pred & (y == 1))).cast("double").alias("cost"))
+    return agg.select((F.col("i") + 1).cast("int").alias("round"), "logloss", "cost")

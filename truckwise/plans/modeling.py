@@ -387,29 +387,7 @@ def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Validation log-loss (unweighted) and cost at score > 0.5 after each boosting round."""
     data = ModelData(spark, folder)
     model = weighted_model(spark, folder, data)
-    # Each tree's own prediction, computed by MLlib on the feature vector.
-    rows = data.split("valid").select("label", "features")
-    for i, tree in enumerate(model.trees):
-        rows = tree.copy().setPredictionCol(f"_t{i}").transform(rows)
-    contrib = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights)])
-    # One pass over the trees, carrying the running margin and the margins so far.
-    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("m"))
-    margins = F.aggregate(
-        contrib, start,
-        lambda acc, x: F.struct((acc["s"] + x).alias("s"), F.concat(acc["m"], F.array(acc["s"] + x)).alias("m")),
-        lambda acc: acc["m"])
-    per_round = rows.select("label", F.posexplode(margins).alias("i", "m"))
-    m, y = F.col("m"), F.col("label")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m))
-    # -log p = log(1 + exp(-2m)) and -log(1 - p) = log(1 + exp(2m)), finite for any margin.
-    loss = F.when(y == 1, F.log1p(F.exp(F.lit(-2.0) * m))).otherwise(F.log1p(F.exp(F.lit(2.0) * m)))
-    pred = p > 0.5
-    c = E.DEFAULT_COSTS
-    agg = per_round.groupBy("i").agg(
-        F.avg(loss).alias("logloss"),
-        (F.lit(c.tp) * F.count_if(pred & (y == 1)) + F.lit(c.fp) * F.count_if(pred & (y == 0))
-         + F.lit(c.fn) * F.count_if(~pred & (y == 1))).cast("double").alias("cost"))
-    return agg.select((F.col("i") + 1).cast("int").alias("round"), "logloss", "cost")
+    return B.round_curve(model, data.split("valid"))
 
 
 def _scored_splits(spark: SparkSession, folder: str, splits=("valid", "test")) -> DataFrame:
