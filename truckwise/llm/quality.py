@@ -90,7 +90,10 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
         "n_repeat_words": repeated_words(F.col("words")).cast("long"),
     }).drop("words", "word_lines")
     bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(0) for bit, condition in enumerate(RULES.values())]
-    return measured.withColumn("fail_bits", sum(bits[1:], bits[0]).cast("long"))
+    # The row number makes the bits non-deterministic to the optimizer: a filter on them then stays
+    # above the measurements instead of repeating them for every reference.
+    return measured.withColumn("fail_bits", F.when(
+        F.monotonically_increasing_id() >= 0, sum(bits[1:], bits[0]).cast("long")))
 
 
 def apply_policy(ledger: DataFrame, policy: tuple[str, int] = DEFAULT_POLICY) -> DataFrame:
