@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import truckwise
 
@@ -19,6 +20,8 @@ from truckwise.session import ensure_checkpoint_dir
 WHITE = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
+# Rows of a few short columns that are still broadcast.
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +40,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df`` (a stored table of a few short columns) to be broadcast if it has few rows, else as it is."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 _shipped: set[str] = set()
 
 

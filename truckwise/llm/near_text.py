@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.llm.common import map_batches, read, stored
+from truckwise.llm.common import map_batches, read, small, stored
 from truckwise.llm.components import connected_components
 
 SHINGLE = 5
@@ -30,7 +30,7 @@ DEPTH = 6
 MIN_PREFIX = 3
 NEAREST = 3
 REACH = 64
-LEAST_ESTIMATE = 0.5
+LEAST_ESTIMATE = 0.6  # of similarity, from 96 values: over three standard errors below a link
 
 _random = np.random.default_rng(7)
 MULTIPLIERS = _random.integers(1, 2**63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -165,10 +165,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array([shingles(t).view(np.int64) for t in batch.column("text").to_pylist()],
                                                   pa.list_(pa.int64()))], ["id", "hashes"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = stored(map_batches(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), run,
                               "id long, hashes array<long>").dropDuplicates(["id"]))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a")
+    both = (small(pairs).join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     return both.where(100 * F.col("shared") >= SIMILARITY * (F.size("left") + F.size("right") - F.col("shared"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.llm.common import GAP, WORD, map_batches, read, stored
+from truckwise.llm.common import GAP, WORD, map_batches, read, small, stored
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -25,7 +25,6 @@ NEAR_WORDS = 8
 DISCLOSURE = 0.9
 # ... in at least this many different surroundings, so that copies of one text are no evidence.
 LEAST_CONTEXTS = 3
-BROADCAST_ROWS = 100_000
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -92,11 +91,6 @@ def surroundings(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), run, "value string, word string, context string")
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` to be broadcast if it is proven small, else as it is, for a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``words`` in the document that disclose some protected value.
 
