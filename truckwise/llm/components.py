@@ -13,10 +13,10 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node.
+    """The smallest node reachable from each linked node that is not itself the smallest.
 
     ``links`` has integer columns ``a`` and ``b``. Returns ``node`` and
-    ``component``, one row for each node that has a link to another node.
+    ``component``; nodes without a row are the smallest of their component.
     Every step points neighbours at the lowest node seen, so a chain of n links
     takes about log(n) steps; only two counters reach the driver per step.
     """

@@ -70,25 +70,25 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
 
 
 def surroundings(docs: DataFrame) -> DataFrame:
-    """``value``, ``word``, ``context`` for the words near each protected value; a context is all these words."""
+    """``doc_id``, ``value``, ``word``, ``context``: words near protected values; a context is all words near one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
-                spans = personal_data(text or "")
-                for kind, start, end in spans:
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                text = text or ""
+                for kind, start, end in personal_data(text):
                     # Slices end at a word boundary or after 40 characters a word, whichever is nearer.
                     before = WORDS.findall(text[max(0, start - 40 * NEAR_WORDS):start])[-NEAR_WORDS:]
                     after = WORDS.findall(text[end:end + 40 * NEAR_WORDS])[:NEAR_WORDS]
                     words = [w.lower() for w in before + after if not personal_data(w)]
                     value = f"{kind}:{text[start:end].lower()}"
-                    rows += [(value, word, " ".join(words)) for word in set(words)]
-            values, words, contexts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (values, words, contexts)],
-                                             ["value", "word", "context"])
+                    rows += [(doc, value, word, " ".join(words)) for word in set(words)]
+            ids, *texts = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(x, pa.string()) for x in texts)],
+                                             ["doc_id", "value", "word", "context"])
 
-    return map_batches(docs.select("text"), run, "value string, word string, context string")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, value string, word string, context string")
 
 
 def revealing_words(docs: DataFrame) -> DataFrame:
@@ -98,20 +98,27 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     close together, w discloses log(N n(v,w) / (n(v) n(w))) of v's log(N / n(v)).
     """
     near = stored(surroundings(docs))
-    pairs = stored(near.groupBy("value", "word").agg(
-        F.count("*").alias("together"), F.countDistinct("context").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS))
-    candidates = small(pairs.select("word").distinct())
-    held = stored(docs.where("text IS NOT NULL").select(
-        "doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), GAP))).alias("word")).join(candidates, "word"))
-    values = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     total = docs.count()
     known = F.log(F.lit(total) / F.col("with_value"))
-    shared = F.log(F.lit(total) * F.col("together") / (F.col("with_value") * F.greatest("with_word", "together")))
-    revealing = (pairs.join(values, "value")
-                 .join(held.groupBy("word").agg(F.count("*").alias("with_word")), "word")
-                 .where((known > 0) & (shared >= DISCLOSURE * known)).select("word").distinct())
-    return held.join(small(stored(revealing)), "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+
+    def disclosing(pairs: DataFrame, with_word: str) -> DataFrame:
+        shared = F.log(F.lit(total) * F.col("together") / (F.col("with_value") * F.greatest(with_word, "together")))
+        return pairs.where((known > 0) & (shared >= DISCLOSURE * known))
+
+    # The documents with a word near any value are a lower bound of those with the word, which
+    # rules out common words before the corpus is searched.
+    pairs = stored(disclosing(
+        near.groupBy("value", "word").agg(F.countDistinct("doc_id").alias("together"),
+                                          F.countDistinct("context").alias("contexts"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS)
+        .join(near.groupBy("value").agg(F.countDistinct("doc_id").alias("with_value")), "value")
+        .join(near.groupBy("word").agg(F.countDistinct("doc_id").alias("near_values")), "word"), "near_values"))
+    held = stored(docs.where("text IS NOT NULL").select(
+        "doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), GAP))).alias("word"))
+        .join(small(pairs.select("word").distinct()), "word"))
+    counted = pairs.join(held.groupBy("word").agg(F.count("*").alias("with_word")), "word")
+    revealing = stored(disclosing(counted, "with_word").select("word").distinct())
+    return held.join(small(revealing), "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

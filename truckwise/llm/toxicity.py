@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.llm.common import map_batches, read, stored
+from truckwise.llm.common import map_batches, read, small, stored
 
 WORDS = re.compile(r"[^\W_]+")
 PRIOR = 0.05  # weight of the prior, as a share of all counts
@@ -130,7 +130,7 @@ def extreme_value_rate(scores: np.ndarray, shares: np.ndarray) -> float:
 
 def train(labelled: DataFrame) -> ToxicityModel:
     """Fit on rows of ``text`` and ``toxic`` (0 or 1); without a word that marks label 1 all texts score alike."""
-    labelled = stored(labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic"))
+    labelled = labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic")
     counts = stored(word_counts(labelled))
     sums = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     all_clean, all_toxic = (float(x or 0) for x in sums)
@@ -194,6 +194,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_documents(docs, train(docs.join(labels, "doc_id")))
+    scored = score_documents(docs, train(docs.join(small(labels), "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("probability").alias("score"),
                          (F.col("probability") >= 0.5).cast("int").alias("predicted"))
