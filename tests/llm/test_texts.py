@@ -55,7 +55,7 @@ def test_addresses_as_the_plain_pattern(text):
 def test_word_that_gives_a_value_away(documents):
     said = [f"note {i} the driver Quillfeather at q@example.org called about item {i * 7}" for i in range(6)]
     rows = [*enumerate(said), (6, "Quillfeather was here"), (7, None), (8, "the driver called"), (8, "the driver called")]
-    rows += [(100 + i, f"the driver called at noon, see note and item {i}") for i in range(60)]
+    rows += [(100 + i, f"the driver called at noon about the note on item {i}") for i in range(60)]
     found = {r["doc_id"]: r for r in privacy.sanitise(documents(rows)).collect()}
     assert found[0]["sanitised"] == "note 0 the driver [term] at [email] called about item 0"
     assert found[6]["sanitised"] == "[term] was here"
