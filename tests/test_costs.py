@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from truckwise.operators import trend as T
+from truckwise.plans import costs
 
 
 def test_fit_matches_worked_example():
@@ -41,3 +42,26 @@ def test_one_year_has_no_fit(spark):
     series = spark.createDataFrame([(1, 2025, 10.0)], "depot_id bigint, year int, cost double")
     row = T.fit_trends(series, ["depot_id"]).first()
     assert row["n_years"] == 1 and row["a"] is None and row["sse"] is None
+
+
+def test_no_curve_fits_a_depot_better(spark, sf001):
+    series = {}
+    for r in costs.air_series(spark, sf001).collect():
+        series.setdefault(r["depot_id"], []).append((r["year"] - 2017.0, float(r["cost"])))
+    fits = {r["depot_id"]: r for r in costs.cost_trend_fit(spark, sf001).collect()}
+    assert fits.keys() == series.keys()
+    scan = np.linspace(-12, 12, 24001)
+    for depot, points in series.items():
+        t, y = np.array(points).T
+        e = np.exp(scan[:, None] * t)
+        a = e @ y / (e * e).sum(axis=1)
+        sums = ((y - a[:, None] * e) ** 2).sum(axis=1)
+        if fits[depot]["sse"] is not None:
+            assert fits[depot]["sse"] <= sums.min() * (1 + 1e-9) + 1e-6
+        elif len(t) > 1:  # the sum only falls towards an end of the scan
+            assert sums.argmin() in (0, len(scan) - 1) or sums.min() >= min(sums[0], sums[-1]) * (1 - 1e-9)
+
+
+def test_series_without_a_best_curve():
+    assert T.fit_exponential(np.array([0, 1.0]), np.array([5.0, 0.0])) is None
+    assert T.fit_exponential(np.array([0, 1.0]), np.array([0.0, 0.0])) == (0.0, 0.0, 0.0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from truckwise.operators import boosting as B
 from truckwise.operators import evaluation as E
 from truckwise.plans import modeling as M
+from truckwise.sources import store
 
 QUICK = B.Settings(max_iter=6, max_depth=3, step_size=0.3, min_instances=5)
 SMALL_SPACE = B.SearchSpace(rounds=(3, 6), depth=(2, 3))
@@ -59,18 +60,72 @@ def test_same_seed_same_scores(data):
     assert sorted(a) == sorted(b)
 
 
-def test_tree_expressions_reproduce_model_scores(spark, data, fitted):
+def test_rows_stored_otherwise_give_the_same_scores(data):
+    settings = B.Settings(max_iter=6, max_depth=3, step_size=0.3, subsample=0.8, feature_fraction=0.8)
+    valid = data.split("valid")
+    two, five = (sorted(B.positive_score(B.fit(data.split("train").repartition(n), settings), valid,
+                                         ["reading_id"]).collect()) for n in (2, 5))
+    assert two == five
+
+
+def test_split_counts_cover_every_inner_node(spark, fitted):
     path = tempfile.mkdtemp(prefix="trees-") + "/gbt"
     fitted.write().save(path)
-    trees, weights = B.tree_nodes(spark, path)
-    margin = sum((F.lit(w) * B.tree_expression(t, data.prep.features) for t, w in zip(trees, weights)), F.lit(0.0))
-    valid = spark.read.parquet(f"{data.path}/valid")
-    mine = {r[0]: r[1] for r in valid.select("reading_id", (1 / (1 + F.exp(-2 * margin))).alias("p")).collect()}
-    theirs = {r["reading_id"]: r["score"] for r in B.positive_score(fitted, data.split("valid"), ["reading_id"]).collect()}
-    assert all(abs(mine[k] - theirs[k]) <= 1e-12 for k in theirs)
     counts = B.split_counts(spark, path).collect()
-    internal = sum(1 for t in trees for n in t if n["leftChild"] >= 0)
-    assert sum(r["importance"] for r in counts) == internal
+    assert sum(r["importance"] for r in counts) == sum((t.numNodes - 1) // 2 for t in fitted.trees)
+
+
+@pytest.fixture()
+def own_folder(spark, tiny):
+    """A private copy of the readings, whose files a test may change."""
+    folder = tempfile.mkdtemp(prefix="fleet-")
+    spark.read.parquet(f"{tiny}/air_readings.parquet").write.parquet(f"{folder}/air_readings.parquet")
+    return folder
+
+
+def test_scoring_needs_a_model_of_these_readings(spark, own_folder):
+    for job in (M.predict_label, M.predict_proba, M.model_load):
+        with pytest.raises(FileNotFoundError):
+            job(spark, own_folder)
+    saved = M.train_and_save(spark, own_folder, QUICK)
+    rows = M.predict_label(spark, own_folder).collect()
+    assert rows and all(r["prediction"] == int(r["score"] > 0.5) for r in rows)
+    again = M.model_load(spark, own_folder).collect()
+    assert all(r["prediction"] == int(r["score"] >= saved.threshold) for r in again)
+    assert {(r["reading_id"], r["score"]) for r in again} == {(r["reading_id"], r["score"]) for r in rows}
+    row = M.threshold_and_evaluate(spark, own_folder).first()
+    assert 0 <= row["grid_index"] <= 197
+    assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == sum(r["split"] == "test" for r in rows)
+    assert sum(r["importance"] for r in M.feature_importance(spark, own_folder).collect()) > 0
+    # New files: neither the old model nor the old prepared rows may be used.
+    before, _ = M.ensure_prepared(spark, own_folder)
+    table = f"{own_folder}/air_readings.parquet"
+    spark.read.parquet(table).limit(5).write.mode("append").parquet(table)
+    with pytest.raises(FileNotFoundError):
+        M.predict_label(spark, own_folder)
+    assert M.artifact_dir(spark, own_folder, "prepared") not in before
+
+
+def test_half_written_version_is_passed_over(spark):
+    folder = tempfile.mkdtemp(prefix="versions-")
+    assert store.latest_version(spark, folder) is None
+    whole, half = store.new_version(folder), store.new_version(folder)
+    for version in (whole, half):
+        spark.range(3).write.parquet(f"{version}/part")
+    store.publish(spark, whole)
+    assert store.latest_version(spark, folder) == whole
+
+
+def test_another_seed_or_space_has_its_own_trials(spark, tiny):
+    first = M.tune_by_cost(spark, tiny, 2, seed=7, space=SMALL_SPACE).collect()
+    other = M.tune_by_cost(spark, tiny, 1, seed=99, space=SMALL_SPACE).collect()
+    assert len(first) == 2 and len(other) == 1 and other[0]["step_size"] != first[0]["step_size"]
+    # A smaller budget returns its own trials only, unchanged.
+    fewer = M.tune_by_cost(spark, tiny, 1, seed=7, space=SMALL_SPACE).collect()
+    assert [r["valid_cost"] for r in fewer] == [first[0]["valid_cost"]]
+    refit = M.refit_best(spark, tiny, n_trials=2, seed=7, space=SMALL_SPACE)
+    cost = E.decision_cost(refit, [], 0.5, True).first()["cost"]
+    assert cost == min(r["valid_cost"] for r in first)
 
 
 def test_search_resumes_to_the_same_trials(spark, data):
@@ -95,7 +150,7 @@ def test_search_resumes_to_the_same_trials(spark, data):
 def test_weighted_model_beats_both_policies(spark, data):
     model = B.fit(data.split("train"), B.Settings(max_iter=20, max_depth=4, step_size=0.1))
     scored = B.positive_score(model, data.split("valid"), ["label"])
-    best = E.cheapest_threshold(E.cost_curve(scored, [], M.MODEL_GRID), []).first()["cost"]
+    best = E.cheapest_threshold(E.cost_curve(scored, [], M.WIDE_GRID), []).first()["cost"]
     counts = scored.groupBy().agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
     assert best <= min(500 * counts["p"], 25 * counts["p"] + 10 * counts["n"])
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from truckwise.operators.evaluation import DEFAULT_COSTS, Costs
 
 SEED = 42
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,21 @@ def classifier(settings: Settings, weighted: bool = True, seed: int = SEED) -> G
     return gbt
 
 
+def arranged(rows: DataFrame, key: str = "reading_id") -> DataFrame:
+    """The rows in partitions and an order that depend on the rows alone.
+
+    MLlib draws row samples per partition, so a fit repeats only on equal partitions.
+    """
+    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def fit(train: DataFrame, settings: Settings, weighted: bool = True, seed: int = SEED) -> GBTClassificationModel:
-    """Fit on rows with ``features``, ``label`` and ``weight``."""
-    return classifier(settings, weighted, seed).fit(train)
+    """Fit on rows with ``reading_id``, ``features``, ``label`` and ``weight``.
+
+    The same rows, settings and seed give the same model however the rows are stored.
+    """
+    return classifier(settings, weighted, seed).fit(arranged(train))
 
 
 def positive_score(model: GBTClassificationModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -105,39 +119,6 @@ def class_probabilities(model: GBTClassificationModel, df: DataFrame, keep: Sequ
     return scored.select(*keep, F.col("_p")[0].alias("p_neg"), F.col("_p")[1].alias("p_pos"))
 
 
-def tree_nodes(spark: SparkSession, model_path: str) -> tuple[list[list[dict]], list[float]]:
-    """Nodes of every tree of a saved model, and the tree weights.
-
-    The model's size is bounded by its settings (rounds x 2^depth nodes), not
-    by the data, so it is read on the driver.
-    """
-    data = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*").collect()
-    meta = spark.read.parquet(f"{model_path}/treesMetadata").collect()
-    weights = [w for _, w in sorted((r[0], r[2]) for r in meta)]
-    trees: dict[int, list[dict]] = {}
-    for r in data:
-        trees.setdefault(r["treeID"], []).append(r.asDict(recursive=True))
-    return [trees[i] for i in sorted(trees)], weights
-
-
-def tree_expression(nodes: list[dict], features: Sequence[str]) -> Column:
-    """A tree as nested CASE WHEN over the feature columns (value <= threshold goes left)."""
-    by_id = {n["id"]: n for n in nodes}
-    children = {c for n in nodes for c in (n["leftChild"], n["rightChild"]) if c >= 0}
-    root = next(i for i in by_id if i not in children)
-
-    def build(i: int) -> Column:
-        n = by_id[i]
-        if n["leftChild"] < 0:
-            return F.lit(float(n["prediction"]))
-        split = n["split"]
-        feature = features[split["featureIndex"]]
-        return F.when(F.col(feature) <= F.lit(float(split["leftCategoriesOrThreshold"][0])), build(n["leftChild"])).otherwise(
-            build(n["rightChild"]))
-
-    return build(root)
-
-
 def split_counts(spark: SparkSession, model_path: str) -> DataFrame:
     """Number of split nodes per feature index over all trees of a saved model."""
     data = spark.read.parquet(f"{model_path}/data").select("nodeData.*")

@@ -3,9 +3,7 @@
 The ledger is reduced to one row per (group, year) by grouped aggregation;
 a group's series then holds one row per year, so the least-squares fit of
 ``cost = a * exp(b * (year - origin))`` runs per group in ``applyInPandas``
-over a handful of rows.  The fit starts from the line through the logs and
-refines with damped Gauss-Newton (Levenberg-Marquardt) steps until the
-sum of squares stops falling.
+over a handful of rows.
 """
 
 from __future__ import annotations
@@ -39,48 +37,57 @@ def yearly_costs(ledger: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("cost"))
 
 
-def _sse(a: float, b: float, t: np.ndarray, y: np.ndarray) -> float:
-    r = y - a * np.exp(b * t)
-    return float(r @ r)
-
+def fit_exponential(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float] | None:
+    """Least squares a, b of y = a exp(b t) on raw values, and the minimised sum of squares.
 
-def fit_exponential(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Least squares a, b of y = a exp(b t) on raw values, and the minimised sum of squares."""
+    For a given b the best a has a closed form, so only b is searched: a scan
+    finds every dip of the sum of squares, and bisection of its slope refines
+    each. Returns None when no a and b reach the lowest sum: it then only
+    falls towards a curve through the first or the last value alone.
+    """
     t = np.asarray(t, dtype=float)
     y = np.asarray(y, dtype=float)
-    if np.all(y > 0):
-        b, loga = np.polyfit(t, np.log(y), 1)
-        a = float(np.exp(loga))
-    else:
-        a, b = float(np.mean(y)) or 1.0, 0.0
-    b = float(b)
-    cur = _sse(a, b, t, y)
-    lam = 1e-3
-    for _ in range(500):
-        e = np.exp(b * t)
-        r = y - a * e
-        jac = np.column_stack([e, a * t * e])
-        jtj = jac.T @ jac
-        g = jac.T @ r
-        improved = False
-        while lam < 1e12:
-            step = np.linalg.lstsq(jtj + lam * np.diag(np.diag(jtj) + 1e-300), g, rcond=None)[0]
-            na, nb = a + step[0], b + step[1]
-            new = _sse(na, nb, t, y)
-            if new <= cur:
-                done = cur - new <= 1e-15 * max(cur, 1.0) and np.all(np.abs(step) <= 1e-12 * (np.abs([a, b]) + 1e-12))
-                a, b, cur = float(na), float(nb), new
-                lam = max(lam / 10, 1e-12)
-                improved = True
-                break
-            lam *= 10
-        if not improved or done:
-            break
-    return a, b, cur
+    if not y.any():
+        return 0.0, 0.0, 0.0
+    # Scaled to a unit span and peak, so that one scan suits every series.
+    start, span, peak = t.min(), float(np.ptp(t)), float(np.abs(y).max())
+    u, v = (t - start) / span, y / peak
+
+    def at(b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Best factor, sum of squares and its slope for each b; exponents are at most 0."""
+        e = np.exp(np.multiply.outer(b, u) - np.maximum(b, 0)[:, None])
+        a = e @ v / (e * e).sum(axis=1)
+        r = v - a[:, None] * e
+        return a, (r * r).sum(axis=1), -2 * a * (r * e * u).sum(axis=1)
+
+    # Beyond the scan neighbouring years differ by e^40 and the sum is at its limit.
+    widest = 40 * span / np.diff(np.unique(t)).min()
+    grid = np.linspace(-widest, widest, int(200 * widest) + 1)
+    slope = at(grid)[2]
+    dips = np.flatnonzero((slope[:-1] < 0) & (slope[1:] >= 0))
+    low, high = grid[dips], grid[dips + 1]
+    for _ in range(60):
+        middle = (low + high) / 2
+        falling = at(middle)[2] < 0
+        low, high = np.where(falling, middle, low), np.where(falling, high, middle)
+    limit = (v @ v) - max(v[t == t.min()][0] ** 2, v[t == t.max()][0] ** 2)
+    if not len(dips):
+        return None
+    factors, sums, _ = at(high)
+    best = int(np.argmin(sums))
+    if sums[best] >= limit * (1 - 1e-12) and limit > 0:
+        return None
+    b = float(high[best] / span)
+    a = float(factors[best] * peak * np.exp(-max(high[best], 0.0) - b * start))
+    r = y - a * np.exp(b * t)
+    return a, b, float(r @ r)
 
 
 def fit_trends(series: DataFrame, groups: Sequence[str], origin: int = 2017) -> DataFrame:
-    """Per group: years in the series, fitted a and b, and the sum of squared errors (null under 2 years)."""
+    """Per group: years in the series, fitted a and b, and the sum of squared errors.
+
+    All three are null under 2 years and for series that no exponential fits best.
+    """
     groups = list(groups)
     types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
     schema = ", ".join([f"{g} {types[g]}" for g in groups] + [FIT_SCHEMA_FIELDS])
@@ -89,11 +96,8 @@ def fit_trends(series: DataFrame, groups: Sequence[str], origin: int = 2017) ->
         out = {g: [pdf[g].iloc[0]] for g in groups}
         n = len(pdf)
         out["n_years"] = [n]
-        if n < 2:
-            out.update(a=[None], b=[None], sse=[None])
-        else:
-            a, b, sse = fit_exponential(pdf["year"].to_numpy(float) - origin, pdf["cost"].to_numpy(float))
-            out.update(a=[a], b=[b], sse=[sse])
+        fitted = fit_exponential(pdf["year"].to_numpy(float) - origin, pdf["cost"].to_numpy(float)) if n > 1 else None
+        out.update(zip(("a", "b", "sse"), ([x] for x in fitted or (None, None, None))))
         return pd.DataFrame(out)
 
     data = series.select(*groups, "year", F.col("cost").cast("double").alias("cost"))

@@ -14,7 +14,6 @@ from truckwise.functions.columns import utc_instant
 from truckwise.sources import readings as R
 
 SPLITS = ("train", "valid", "test")
-VALID_FROM = (2025, 1, 1)
 TEST_FROM = (2025, 7, 1)
 
 

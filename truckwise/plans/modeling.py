@@ -2,20 +2,22 @@
 threshold choice, scoring and the inspection list.
 
 Artifacts live under the work folder of the input tables (see
-``truckwise.session.work_dir``):
+``truckwise.session.work_dir``), in a folder per state of the readings' files,
+so changed readings never meet artifacts made from older ones:
 
-    prepared/{train,valid,test}   model-ready rows, one table per split
-    prepared/plan, prepared/drop_list
-    tuning/trials/trial_NNNNN      one record per finished trial
-    model/gbt, model/prep, model/meta
-    inspection_list
+    prepared/<readings>/<version>/{train,valid,test,plan,drop_list}
+    tuning/<readings>/<search>/trial_NNNNN    one record per finished trial
+    model/<readings>/<version>/{gbt,prep,meta}
 
-Jobs that need an artifact build it when it is missing, so any of them can
-run first; later jobs reuse what earlier ones wrote.
+Versions are written whole before they are published. Prepared rows are built
+when missing. Scoring jobs never train: they need a model that
+``tune_and_train`` or ``train_and_save`` saved, and fail without one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -31,7 +33,7 @@ from truckwise.operators import impute as I
 from truckwise.operators import profile as P
 from truckwise.operators import prune as PR
 from truckwise.plans import features as FE
-from truckwise.plans.inputs import current_readings, labelled
+from truckwise.plans.inputs import current_readings, labelled, table_path
 from truckwise.plans.readings_jobs import latest_per_vehicle, with_home_depot
 from truckwise.session import work_dir
 from truckwise.sources import readings as R
@@ -39,11 +41,10 @@ from truckwise.sources import store
 
 SPLITS = ("train", "valid", "test")
 SEARCH_SEED = 7
-# Trial budget of the registered jobs; the search itself defaults to 100.
-JOB_TRIALS = 3
-# Thresholds 0.001 + i * 0.0005 over all of (0, 1): a weighted model's
-# cheapest cut lies near 0.5, outside the narrow default grid.
-MODEL_GRID = [0.001 + i * 0.0005 for i in range(1998)]
+TRIALS = 100
+# Thresholds 0.001 + i * 0.0005 over all of (0, 1), for models whose cheapest
+# cut may lie outside the default grid.
+WIDE_GRID = [0.001 + i * 0.0005 for i in range(1998)]
 WEIGHTED_SETTINGS = B.Settings(max_iter=100, max_depth=5, step_size=0.1)
 # The candidate priced by ``trial_cost`` when none is given: a point inside
 # the search space at its shortest number of rounds.
@@ -114,12 +115,14 @@ def fit_preparation(tf: FE.TrainingFeatures) -> Preparation:
                        {f: binary[f] for f in kept if f in binary}, categorical, drops)
 
 
-def prepared_dir(spark: SparkSession, folder: str) -> str:
-    return work_dir(spark, folder, "prepared")
+def artifact_dir(spark: SparkSession, folder: str, kind: str) -> str:
+    """The folder of one kind of artifact made from the readings as their files are now."""
+    return work_dir(spark, folder, kind, store.fingerprint(spark, table_path(folder, "air_readings")))
 
 
-def write_prepared(spark: SparkSession, folder: str, out: str) -> Preparation:
+def write_prepared(spark: SparkSession, folder: str) -> tuple[str, Preparation]:
     """Fit on train, apply to the labelled readings of every split, write one table per split."""
+    out = store.new_version(artifact_dir(spark, folder, "prepared"))
     tf = FE.TrainingFeatures(spark, folder)
     prep = fit_preparation(tf)
     lab = labelled(tf.readings)
@@ -131,21 +134,20 @@ def write_prepared(spark: SparkSession, folder: str, out: str) -> Preparation:
     rows.unpersist()
     prep.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/plan")
     PR.drops_frame(spark, prep.dropped).coalesce(1).write.mode("overwrite").parquet(f"{out}/drop_list")
-    store.write_marker(spark, f"{out}/_COMPLETE")
-    return prep
+    store.publish(spark, out)
+    return out, prep
 
 
 def ensure_prepared(spark: SparkSession, folder: str) -> tuple[str, Preparation]:
-    out = prepared_dir(spark, folder)
-    if not store.exists(spark, f"{out}/_COMPLETE"):
-        write_prepared(spark, folder, out)
+    out = store.latest_version(spark, artifact_dir(spark, folder, "prepared"))
+    if out is None:
+        return write_prepared(spark, folder)
     return out, Preparation.from_frame(spark.read.parquet(f"{out}/plan"))
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model-ready rows of every split in long form: (reading_id, split, label, feature, value)."""
-    out = prepared_dir(spark, folder)
-    prep = write_prepared(spark, folder, out)
+    out, prep = write_prepared(spark, folder)
     wide = spark.read.parquet(*[f"{out}/{s}" for s in SPLITS])
     cells = [F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in prep.features]
     return wide.select("reading_id", "split", "label", F.explode(F.array(*cells)).alias("_c")).select(
@@ -199,7 +201,13 @@ def recorded_trials(spark: SparkSession, trials_dir: str) -> dict[int, tuple]:
     return {r["trial"]: tuple(r) for r in rows}
 
 
-def run_search(data: ModelData, trials_dir: str, n_trials: int = 100, seed: int = SEARCH_SEED,
+def search_dir(spark: SparkSession, folder: str, kind: str, seed: int, space: B.SearchSpace = B.SearchSpace()) -> str:
+    """The folder of one search's records; another seed or space has its own."""
+    search = hashlib.sha1(repr((seed, space)).encode()).hexdigest()[:12]
+    return f"{artifact_dir(spark, folder, kind)}/{search}"
+
+
+def run_search(data: ModelData, trials_dir: str, n_trials: int = TRIALS, seed: int = SEARCH_SEED,
                space: B.SearchSpace = B.SearchSpace(), parallelism: int = 3, stop_after: int | None = None):
     """Run trials 1..n_trials not yet recorded in ``trials_dir``; record each as it finishes.
 
@@ -208,7 +216,7 @@ def run_search(data: ModelData, trials_dir: str, n_trials: int = 100, seed: int
     """
     spark = data.spark
     train, valid = data.split("train"), data.split("valid")
-    done = recorded_trials(spark, trials_dir)
+    done = {t: r for t, r in recorded_trials(spark, trials_dir).items() if t <= n_trials}
     todo = [t for t in range(1, n_trials + 1) if t not in done]
     if stop_after is not None:
         todo = todo[: max(0, stop_after - len(done))]
@@ -250,11 +258,7 @@ def best_record(records: dict[int, tuple]) -> tuple:
 # ---------------------------------------------------------------------------
 # Saved model: estimator, preparation, costs and threshold together.
 
-def model_dir(spark: SparkSession, folder: str) -> str:
-    return work_dir(spark, folder, "model")
-
-
-def choose_threshold(model: GBTClassificationModel, valid: DataFrame, grid=MODEL_GRID) -> dict:
+def choose_threshold(model: GBTClassificationModel, valid: DataFrame, grid=None) -> dict:
     scored = B.positive_score(model, valid, ["label"])
     best = E.cheapest_threshold(E.cost_curve(scored, [], grid), []).first()
     return {"grid_index": int(best["grid_index"]), "threshold": float(best["threshold"]), "valid_cost": float(best["cost"])}
@@ -262,15 +266,16 @@ def choose_threshold(model: GBTClassificationModel, valid: DataFrame, grid=MODEL
 
 def save_model(spark: SparkSession, path: str, model: GBTClassificationModel, prep: Preparation,
                settings: B.Settings, threshold: dict, costs: E.Costs = E.DEFAULT_COSTS) -> None:
-    model.write().overwrite().save(f"{path}/gbt")
-    prep.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/prep")
+    """Write all parts of a model to ``path``, which must not hold one yet, and mark it complete last."""
+    model.write().save(f"{path}/gbt")
+    prep.to_frame(spark).coalesce(1).write.parquet(f"{path}/prep")
     meta = [(threshold["grid_index"], threshold["threshold"], threshold["valid_cost"], costs.tp, costs.fp, costs.fn,
              *settings.as_row().values())]
     schema = ("grid_index int, threshold double, valid_cost double, cost_tp int, cost_fp int, cost_fn int, "
               "max_iter int, step_size double, max_depth int, min_instances int, subsample double, "
               "feature_fraction double, min_info_gain double")
-    spark.createDataFrame(meta, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
-    store.write_marker(spark, f"{path}/_COMPLETE")
+    spark.createDataFrame(meta, schema).coalesce(1).write.parquet(f"{path}/meta")
+    store.publish(spark, path)
 
 
 @dataclass
@@ -287,7 +292,7 @@ class SavedModel:
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """Restore a saved model with its preparation and threshold; a missing model is an error."""
-    if not store.exists(spark, f"{path}/_COMPLETE"):
+    if not store.exists(spark, f"{path}/{store.COMPLETE}"):
         raise FileNotFoundError(f"no saved model at {path}")
     model = GBTClassificationModel.load(f"{path}/gbt")
     prep = Preparation.from_frame(spark.read.parquet(f"{path}/prep"))
@@ -295,24 +300,44 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     return SavedModel(path, model, prep, meta)
 
 
-def tune_and_save(spark: SparkSession, folder: str, n_trials: int = JOB_TRIALS, seed: int = SEARCH_SEED) -> DataFrame:
+def tune_and_train(spark: SparkSession, folder: str, n_trials: int = TRIALS, seed: int = SEARCH_SEED,
+                  space: B.SearchSpace = B.SearchSpace()) -> DataFrame:
     """Search, refit the best on train alone (weighted, seed 42), choose its threshold on valid, and save."""
     data = ModelData(spark, folder)
-    records, models = run_search(data, work_dir(spark, folder, "tuning", "trials"), n_trials, seed)
+    records, models = run_search(data, search_dir(spark, folder, "tuning", seed, space), n_trials, seed, space)
     best = best_record(records)
     settings = settings_of(best)
     # A trial is already a weighted fit on train alone with seed 42, so a
     # model fitted in this run is the refit; otherwise fit it again.
     model = models.get(best[0]) or B.fit(data.split("train"), settings)
-    threshold = choose_threshold(model, data.split("valid"))
-    save_model(spark, model_dir(spark, folder), model, data.prep, settings, threshold)
+    publish_model(data, model, settings)
     return trials_frame(spark, records)
 
 
-def ensure_model(spark: SparkSession, folder: str) -> SavedModel:
-    path = model_dir(spark, folder)
-    if not store.exists(spark, f"{path}/_COMPLETE"):
-        tune_and_save(spark, folder)
+def publish_model(data: ModelData, model: GBTClassificationModel, settings: B.Settings) -> SavedModel:
+    """Choose the model's threshold on valid and make it the saved model of these readings."""
+    threshold = choose_threshold(model, data.split("valid"))
+    path = store.new_version(artifact_dir(data.spark, data.folder, "model"))
+    save_model(data.spark, path, model, data.prep, settings, threshold)
+    return load_model(data.spark, path)
+
+
+def train_and_save(spark: SparkSession, folder: str, settings: B.Settings = WEIGHTED_SETTINGS) -> SavedModel:
+    """Fit known settings without a search and save the model."""
+    data = ModelData(spark, folder)
+    fitted = weighted_model(spark, folder, data) if settings == WEIGHTED_SETTINGS else B.fit(data.split("train"), settings)
+    return publish_model(data, fitted, settings)
+
+
+def saved_model(spark: SparkSession, folder: str) -> SavedModel:
+    """The newest model saved for the readings as they are now; having none is an error.
+
+    To score new readings with a model of older ones, load it by its path with ``load_model``.
+    """
+    models = artifact_dir(spark, folder, "model")
+    path = store.latest_version(spark, models)
+    if path is None:
+        raise FileNotFoundError(f"no saved model in {models}")
     return load_model(spark, path)
 
 
@@ -327,13 +352,15 @@ def train_weighted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_model(spark: SparkSession, folder: str, data: ModelData | None = None) -> GBTClassificationModel:
-    path = work_dir(spark, folder, "weighted_model")
-    if store.exists(spark, f"{path}/_COMPLETE"):
+    models = artifact_dir(spark, folder, "weighted_model")
+    path = store.latest_version(spark, models)
+    if path is not None:
         return GBTClassificationModel.load(f"{path}/gbt")
     data = data or ModelData(spark, folder)
     model = B.fit(data.split("train"), WEIGHTED_SETTINGS)
-    model.write().overwrite().save(f"{path}/gbt")
-    store.write_marker(spark, f"{path}/_COMPLETE")
+    path = store.new_version(models)
+    model.write().save(f"{path}/gbt")
+    store.publish(spark, path)
     return model
 
 
@@ -349,37 +376,32 @@ def trial_cost(spark: SparkSession, folder: str, settings: B.Settings | None = N
                                         "valid_cost double, objective double")
 
 
-def tune_by_cost(spark: SparkSession, folder: str, n_trials: int = JOB_TRIALS, seed: int = SEARCH_SEED) -> DataFrame:
+def tune_by_cost(spark: SparkSession, folder: str, n_trials: int = TRIALS, seed: int = SEARCH_SEED,
+                 space: B.SearchSpace = B.SearchSpace()) -> DataFrame:
+    """One row per trial of the search for the settings with the lowest validation cost."""
     data = ModelData(spark, folder)
-    records, _ = run_search(data, work_dir(spark, folder, "tuning", "trials"), n_trials, seed)
+    records, _ = run_search(data, search_dir(spark, folder, "tuning", seed, space), n_trials, seed, space)
     return trials_frame(spark, records)
 
 
-def tune_and_train(spark: SparkSession, folder: str) -> DataFrame:
-    return tune_and_save(spark, folder)
-
-
-def resume_tuning(spark: SparkSession, folder: str, n_trials: int = 2, seed: int = SEARCH_SEED) -> DataFrame:
+def resume_tuning(spark: SparkSession, folder: str, n_trials: int = TRIALS, seed: int = SEARCH_SEED,
+                  space: B.SearchSpace = B.SearchSpace()) -> DataFrame:
     """Run the search until it is stopped after one trial, then restart it from its records to the end."""
     data = ModelData(spark, folder)
-    trials_dir = work_dir(spark, folder, "resume", "trials")
-    run_search(data, trials_dir, n_trials, seed, stop_after=1)
-    records, _ = run_search(data, trials_dir, n_trials, seed)
+    trials_dir = search_dir(spark, folder, "resume", seed, space)
+    run_search(data, trials_dir, n_trials, seed, space, stop_after=1)
+    records, _ = run_search(data, trials_dir, n_trials, seed, space)
     return trials_frame(spark, records)
 
 
-def refit_best(spark: SparkSession, folder: str, weighted: bool = True) -> DataFrame:
+def refit_best(spark: SparkSession, folder: str, weighted: bool = True, n_trials: int = TRIALS,
+               seed: int = SEARCH_SEED, space: B.SearchSpace = B.SearchSpace()) -> DataFrame:
     """Refit the cheapest trial's settings on train alone and score valid."""
     data = ModelData(spark, folder)
-    records, _ = run_search(data, work_dir(spark, folder, "tuning", "trials"), JOB_TRIALS, SEARCH_SEED)
-    settings = settings_of(best_record(records))
-    path = model_dir(spark, folder)
-    saved = load_model(spark, path) if weighted and store.exists(spark, f"{path}/_COMPLETE") else None
-    if saved is not None and B.Settings(**{k: saved.meta[k] for k in settings.as_row()}) == settings:
-        # The saved model is this very refit (same rows, settings, weights and seed).
-        model = saved.model
-    else:
-        model = B.fit(data.split("train"), settings, weighted)
+    records, models = run_search(data, search_dir(spark, folder, "tuning", seed, space), n_trials, seed, space)
+    best = best_record(records)
+    # A trial fitted in this run is the weighted refit already.
+    model = (models.get(best[0]) if weighted else None) or B.fit(data.split("train"), settings_of(best), weighted)
     return B.positive_score(model, data.split("valid"), ["reading_id", "label"])
 
 
@@ -390,40 +412,35 @@ def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     return B.round_curve(model, data.split("valid"))
 
 
-def _scored_splits(spark: SparkSession, folder: str, splits=("valid", "test")) -> DataFrame:
-    data = ModelData(spark, folder)
-    frames = [data.split(s) for s in splits]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    return rows
+def model_rows(spark: SparkSession, folder: str, saved: SavedModel, splits=("valid", "test")) -> DataFrame:
+    """Labelled readings of ``splits``, prepared the way the saved model was trained."""
+    readings = labelled(current_readings(spark, folder)).where(F.col("split").isin(*splits))
+    rows = saved.prep.apply(readings, keep=("reading_id", "split", F.col("label").cast("int").alias("label")))
+    return VectorAssembler(inputCols=saved.prep.features, outputCol="features").transform(rows)
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
-    saved = ensure_model(spark, folder)
-    rows = _scored_splits(spark, folder)
-    scored = B.positive_score(saved.model, rows, ["reading_id", "split"])
+    saved = saved_model(spark, folder)
+    scored = B.positive_score(saved.model, model_rows(spark, folder, saved), ["reading_id", "split"])
     return scored.select("reading_id", "split", "score", E.predict("score", 0.5, strict=True).alias("prediction"))
 
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
-    saved = ensure_model(spark, folder)
-    return B.class_probabilities(saved.model, _scored_splits(spark, folder), ["reading_id", "split"])
+    saved = saved_model(spark, folder)
+    return B.class_probabilities(saved.model, model_rows(spark, folder, saved), ["reading_id", "split"])
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
     """Score valid and test with the restored model and its saved threshold, without training."""
-    ensure_model(spark, folder)
-    saved = load_model(spark, model_dir(spark, folder))
-    rows = _scored_splits(spark, folder)
-    scored = B.positive_score(saved.model, rows, ["reading_id", "split", "label"])
+    saved = saved_model(spark, folder)
+    scored = B.positive_score(saved.model, model_rows(spark, folder, saved), ["reading_id", "split", "label"])
     return scored.select("reading_id", "split", "label", "score",
                          E.predict("score", saved.threshold).alias("prediction"))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split count per model feature over all trees; unused features count 0."""
-    saved = ensure_model(spark, folder)
+    saved = saved_model(spark, folder)
     counts = B.split_counts(spark, f"{saved.path}/gbt")
     names = spark.createDataFrame(list(enumerate(saved.prep.features)), "feature_index int, feature string")
     joined = names.join(counts, "feature_index", "left").select(
@@ -433,14 +450,13 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def threshold_and_evaluate(spark: SparkSession, folder: str, grid=MODEL_GRID) -> DataFrame:
+def threshold_and_evaluate(spark: SparkSession, folder: str, grid=None) -> DataFrame:
     """Sweep the grid on valid with the saved model, then measure test at the cheapest threshold."""
-    saved = ensure_model(spark, folder)
-    data = ModelData(spark, folder)
-    valid = B.positive_score(saved.model, data.split("valid"), ["label"])
+    saved = saved_model(spark, folder)
+    valid = B.positive_score(saved.model, model_rows(spark, folder, saved, ["valid"]), ["label"])
     best = E.cheapest_threshold(E.cost_curve(valid, [], grid), []).first()
     t = float(best["threshold"])
-    test = B.positive_score(saved.model, data.split("test"), ["label"]).persist()
+    test = B.positive_score(saved.model, model_rows(spark, folder, saved, ["test"]), ["label"]).persist()
     counts = E.outcome_counts(test, [], E.predict("score", t)).first()
     auc = E.roc_auc(test.withColumn("_all", F.lit(1)), ["_all"]).first()["auc"]
     tp, fp, fn, tn = (int(counts[k]) for k in ("tp", "fp", "fn", "tn"))
@@ -459,7 +475,7 @@ def threshold_and_evaluate(spark: SparkSession, folder: str, grid=MODEL_GRID) ->
 
 def inspection_list(spark: SparkSession, folder: str) -> DataFrame:
     """Score each vehicle's newest snapshot and write the vehicles at or above the saved threshold."""
-    saved = ensure_model(spark, folder)
+    saved = saved_model(spark, folder)
     newest = latest_per_vehicle(current_readings(spark, folder), ("reading_id", "recorded_at"))
     readings = current_readings(spark, folder).join(newest.select("reading_id"), "reading_id", "left_semi")
     rows = saved.prep.apply(readings, keep=("vehicle_id", "reading_id", "recorded_at"))
@@ -486,7 +502,5 @@ def export_model(spark: SparkSession, saved: SavedModel, path: str) -> DataFrame
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Save the tuned model with its plan, drop list, features, costs and threshold to a fresh folder."""
-    import uuid
-
-    saved = ensure_model(spark, folder)
+    saved = saved_model(spark, folder)
     return export_model(spark, saved, work_dir(spark, folder, "exports", uuid.uuid4().hex))

@@ -9,11 +9,12 @@ session has none, which is the case in local tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
+from truckwise.sources import store
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -56,6 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     if sc.getCheckpointDir() is not None:
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     current = tempfile.mkdtemp(prefix="truckwise-ckpt-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir()
@@ -68,7 +71,7 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     inputs never share artifacts, while reruns over the same input find them.
     """
     base = ensure_checkpoint_dir(spark)
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(store.qualified(spark, tables_dir).encode()).hexdigest()[:12]
     return "/".join([base.rstrip("/"), "truckwise", tag, *parts])
 
 

@@ -2,7 +2,13 @@
 
 Every column is read as text and missing tokens become null.  A column whose
 every present value is a whole number becomes bigint, one whose every present
-value parses as a number becomes double, and anything else stays text.  Deciding the kinds is one aggregate pass over the table.
+value parses as a number becomes double (whole numbers beyond 64 bits
+included), and anything else stays text.  Deciding the kinds is one aggregate
+pass over the table.
+
+Quoted fields may hold separators, doubled quotes and line breaks.  Line breaks
+in fields keep Spark from splitting a file, so pass ``multi_line=False`` for
+very large files known to have none.
 """
 
 from __future__ import annotations
@@ -12,12 +18,13 @@ from pyspark.sql import functions as F
 
 from truckwise.functions.columns import READER_MISSING_TOKENS, null_tokens, parse_number, parses_as_number, trimmed
 
-# Whole numbers that fit a 64-bit integer (at most 18 digits).
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def read_csv_table(spark: SparkSession, path: str, na_tokens=READER_MISSING_TOKENS, sep: str = ",") -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, na_tokens=READER_MISSING_TOKENS, sep: str = ",",
+                   multi_line: bool = True) -> DataFrame:
     raw = (spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
+           .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", None).option("emptyValue", "").csv(path))
     cleaned = raw.select(*[null_tokens(F.col(f"`{c}`"), na_tokens).alias(c) for c in raw.columns])
@@ -25,7 +32,8 @@ def read_csv_table(spark: SparkSession, path: str, na_tokens=READER_MISSING_TOKE
     cols = {c: F.col(f"`{c}`") for c in cleaned.columns}
     counts = cleaned.agg(
         *[F.count_if(v.isNotNull() & ~parses_as_number(v)).alias(f"n_{i}") for i, v in enumerate(cols.values())],
-        *[F.count_if(v.isNotNull() & ~trimmed(v).rlike(INTEGER_PATTERN)).alias(f"i_{i}") for i, v in enumerate(cols.values())],
+        *[F.count_if(v.isNotNull() & ~(trimmed(v).rlike(INTEGER_PATTERN) & trimmed(v).try_cast("bigint").isNotNull()))
+          .alias(f"i_{i}") for i, v in enumerate(cols.values())],
     ).first()
     out = []
     for i, (c, v) in enumerate(cols.items()):

@@ -7,6 +7,9 @@ version of a reading is the row with the greatest ``ingested_at``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,14 +65,16 @@ def check_schema(actual: T.StructType, declared: T.StructType = SCHEMA) -> None:
 
 
 def read_raw(spark: SparkSession, path: str, declared: T.StructType = SCHEMA) -> DataFrame:
-    """Read the files with the declared schema, failing when any file differs.
+    """Read the files with the declared schema, failing when the schema of any file differs.
 
-    ``mergeSchema`` makes Spark read every file footer (in a distributed job
-    when there are many files), so one odd file anywhere is detected.
+    Each file's own footer is compared: a merged schema would hide a file that lacks a column.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    check_schema(merged, declared)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    files = [unquote(f) for f in table.inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(schema, declared)
+    return table
 
 
 def clean(df: DataFrame, tokens=READER_MISSING_TOKENS, text_columns=None) -> DataFrame:

@@ -6,7 +6,14 @@ every scheme the cluster's Spark can read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+COMPLETE = "_COMPLETE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,8 +48,38 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, the same from any working folder."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed, resized or rewritten.
+
+    Only names, sizes and times are read, in a distributed job.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark")).first()
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:12]
+
+
+def new_version(folder: str) -> str:
+    """A fresh sub-folder; it counts only once ``publish`` has marked it."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    write_marker(spark, f"{version}/{COMPLETE}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest published version in ``folder``; one whose writing stopped half-way is passed over."""
+    for name in reversed(list_dirs(spark, folder)):
+        if exists(spark, f"{folder}/{name}/{COMPLETE}"):
+            return f"{folder}/{name}"
+    return None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from truckwise.operators import boosting as B
 from truckwise.plans.inputs import table_path
-from truckwise.plans.modeling import SavedModel, ensure_model
+from truckwise.plans.modeling import SavedModel, saved_model
 from truckwise.session import work_dir
 from truckwise.sources import readings as R
 from truckwise.streaming.ingest import (
@@ -81,7 +81,7 @@ def read_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_inspection_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    saved = ensure_model(spark, folder)
+    saved = saved_model(spark, folder)
     base = work_dir(spark, folder, "stream_alerts")
     query = run_alert_stream(spark, saved, table_path(folder, "air_readings"), base)
     query.awaitTermination()
