@@ -25,6 +25,37 @@ def test_components_of_chains_and_stars(spark):
     assert {r["node"]: r["component"] for r in found} == {n: c for n, c in expected.items() if n != c}
 
 
+def linked_texts(texts):
+    sets = {i: {*near_text.shingles(t).tolist()} for i, t in texts.items()}
+    return sets, [(a, b) for a in texts for b in texts if a < b and sets[a]
+                  and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+
+
+def crowd(n):
+    """Texts around one long passage, most of them just too different to be linked."""
+    draw = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(100))
+    return {i: f"{passage} " + " ".join(f"o{draw.randrange(10**6)}" for _ in range(draw.randrange(12, 30)))
+            for i in range(n)}
+
+
+def test_near_texts_in_a_crowded_region(documents):
+    texts = crowd(400)
+    _, pairs = linked_texts(texts)
+    found = near_text.near_duplicates(documents([*texts.items()])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == groups(pairs, texts)
+
+
+def test_sharing_pairs_hold_every_link_between_components(spark):
+    texts = crowd(150)
+    sets, pairs = linked_texts(texts)
+    rows = [(i, i % 7, near_text.shingles(t).view("int64").tolist()) for i, t in texts.items()]
+    found = near_text.sharing_pairs(spark.createDataFrame(rows, "id long, component long, hashes array<long>"))
+    found = {(r["a"], r["b"]) for r in found.collect()}
+    assert {(a, b) for a, b in pairs if a % 7 != b % 7} <= found
+    assert all(a % 7 != b % 7 for a, b in found)
+
+
 def test_near_texts(documents):
     draw = random.Random(5)
     base = [f"w{draw.randrange(9999)}" for _ in range(120)]
@@ -35,9 +66,7 @@ def test_near_texts(documents):
             copy[draw.randrange(len(copy))] = f"x{draw.randrange(9999)}"
         texts[i] = " ".join(copy)
     found = near_text.near_duplicates(documents([*texts.items(), (None, "no key")])).collect()
-    sets = {i: {*near_text.shingles(t).tolist()} for i, t in texts.items()}
-    pairs = [(a, b) for a in texts for b in texts if a < b and sets[a]
-             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    sets, pairs = linked_texts(texts)
     assert {r["doc_id"]: r["component_id"] for r in found} == groups(pairs, texts)
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 

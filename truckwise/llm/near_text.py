@@ -5,8 +5,9 @@ several short signatures; every one of them defines a sorted order in which
 similar sets share a long prefix. Candidates are the neighbours in an order
 that share at least ``MIN_PREFIX`` values: in a sparse region that admits all
 of them, in a dense region the nearest, which share the longest prefixes. Links
-are confirmed on full shingle sets, and a second descent looks further through
-dense regions for sets that the first one left in different components.
+are confirmed on full shingle sets. A second descent looks further through
+dense regions for sets that the first one left in different components, and an
+exact join on shared shingles settles the sets that had neighbours out of reach.
 """
 
 from __future__ import annotations
@@ -108,56 +109,83 @@ def forest(sets: DataFrame) -> DataFrame:
 
 
 def neighbours(trees: DataFrame, nearest: int) -> DataFrame:
-    """Candidate pairs (a, b) of different components, and whether a region held more than ``nearest`` of them.
+    """Candidate pairs (a, b) of different components, and the sets that need another look.
 
-    Orders are cut into ranges of rows, not of keys, so a region of any size is
-    spread over tasks.
+    The latter have ``a = b`` and a ``look``: ``crowded`` if a set had more than
+    ``nearest`` candidates, ``far`` if its region goes on beyond ``REACH`` rows or
+    the end of a partition. Orders are cut into ranges of rows, not of keys, so
+    a region of any size is spread over tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            fresh = 0 if tail is None else tail.num_rows
-            if tail is not None:
+            if not table.num_rows:
+                continue
+            fresh = 0
+            if tail is None:
+                yield _edge(table.slice(0, REACH), 0)
+            else:
+                fresh = tail.num_rows
                 table = pa.concat_tables([tail, table])
             tail = table.slice(max(0, table.num_rows - REACH)).combine_chunks()
             yield _near_rows(table, fresh, nearest)
+        if tail is not None:
+            yield _edge(tail, -1)
 
     ordered = trees.repartitionByRange("tree", "prefix", "rep").sortWithinPartitions("tree", "prefix", "rep")
-    return map_batches(ordered, run, "a long, b long, more boolean")
+    return map_batches(ordered, run, "a long, b long, look string")
+
+
+def _regions(table: pa.Table) -> np.ndarray:
+    """What the rows of one region have in common: the order's number and the first values of the prefix."""
+    prefixes = np.frombuffer(b"".join(table["prefix"].to_pylist()), ">u4").reshape(-1, DEPTH)
+    return np.column_stack([table["tree"].to_numpy().astype(np.uint32), prefixes[:, :MIN_PREFIX]])
+
+
+def _looks(found: dict[str | None, np.ndarray]) -> pa.RecordBatch:
+    """Rows (a, b, look) from pairs by look."""
+    pairs = np.concatenate(list(found.values()))
+    looks = [look for look, rows in found.items() for _ in range(len(rows))]
+    return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1)),
+                                       pa.array(looks, pa.string())], ["a", "b", "look"])
+
+
+def _edge(table: pa.Table, row: int) -> pa.RecordBatch:
+    """The sets in the region of the first or last row, which may go on in another partition."""
+    regions = _regions(table)
+    rep = table["rep"].to_numpy()[(regions == regions[row]).all(axis=1)]
+    return _looks({"far": np.column_stack([rep, rep])})
 
 
 def _near_rows(table: pa.Table, fresh: int, nearest: int) -> pa.RecordBatch:
     """Pairs within one sorted piece whose later row is at or after ``fresh``."""
     n = table.num_rows
-    column = {name: table[name].combine_chunks() for name in table.column_names}
-    rep, component = column["rep"].to_numpy(), column["component"].to_numpy()
-    # The order's number leads the prefix, so rows of two orders share none.
-    keys = np.column_stack([column["tree"].to_numpy().astype(np.uint32), np.frombuffer(
-        b"".join(column["prefix"].to_pylist()), ">u4").reshape(n, DEPTH)])[:, :MIN_PREFIX + 1]
-    sketch = np.frombuffer(b"".join(column["sketch"].to_pylist()), np.uint8).reshape(n, len(MULTIPLIERS))
-    taken, pairs, more = np.zeros(n, np.int64), [], []
+    rep, component, regions = table["rep"].to_numpy(), table["component"].to_numpy(), _regions(table)
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(n, len(MULTIPLIERS))
+    none = np.empty((0, 2), np.int64)
+    taken, pairs, crowded, far = np.zeros(n, np.int64), [none], [none], none
     for offset in range(1, min(REACH, n - 1) + 1):
-        at = np.flatnonzero((keys[:-offset] == keys[offset:]).all(axis=1))
+        at = np.flatnonzero((regions[:-offset] == regions[offset:]).all(axis=1))
         if not len(at):
             break
+        if offset == REACH:
+            far = np.column_stack([rep[at], rep[at + offset]])
         at = at[(at + offset >= fresh) & (component[at] != component[at + offset])]
         alike = np.concatenate([(sketch[part] == sketch[part + offset]).mean(axis=1)
                                 for part in np.array_split(at, len(at) // 4096 + 1)])
         at = at[alike >= LEAST_ESTIMATE]
         taken[at] += 1
-        kept = at[taken[at] <= nearest]
-        pairs.append(np.column_stack([rep[kept], rep[kept + offset]]))
-        more.append(taken[kept] == nearest)
-    found = np.concatenate([np.empty((0, 2), np.int64), *pairs])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found.min(axis=1)), pa.array(found.max(axis=1)),
-         pa.array(np.concatenate([np.empty(0, bool), *more]))], ["a", "b", "more"])
+        found = np.column_stack([rep[at], rep[at + offset]])
+        pairs.append(found[taken[at] <= nearest])
+        crowded.append(found[taken[at] > nearest])
+    again = {"crowded": np.unique(np.concatenate(crowded)), "far": np.unique(far)}
+    return _looks({None: np.concatenate(pairs)} | {k: np.column_stack([v, v]) for k, v in again.items()})
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets share at least 75 per cent of their union."""
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``hashes``, the full shingle set, of the documents in ``ids`` (distinct ``doc_id``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,9 +193,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array([shingles(t).view(np.int64) for t in batch.column("text").to_pylist()],
                                                   pa.list_(pa.int64()))], ["id", "hashes"])
 
-    ids = small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = stored(map_batches(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), run,
+    return stored(map_batches(docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi"), run,
                               "id long, hashes array<long>").dropDuplicates(["id"]))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets share at least 75 per cent of their union."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = (small(pairs).join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
@@ -175,6 +207,36 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                       ).select("a", "b")
 
 
+def sharing_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can be links, without an estimate or a limit.
+
+    ``sets`` has ``id``, ``component`` and ``hashes``. Only shingles found in
+    several components can link two of them, and most sets hold too few of
+    these. Of the rest, two linked sets share one of their rarest: in a link the
+    overlap is at least 3/4 of the larger set and 6/7 of the smaller, so it
+    cannot lie wholly behind that many of a set's shared shingles.
+    """
+    each = sets.select("id", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    mixed = stored(each.groupBy("hash").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
+                                            F.max("component").alias("high"))
+                   .where("low < high").select("hash", "holders"))
+    shared = stored(each.join(small(mixed), "hash").groupBy("id", "component", "n")
+                    .agg(F.array_sort(F.collect_list(F.struct("holders", "hash"))).alias("shared"))
+                    .where(100 * F.size("shared") >= SIMILARITY * F.col("n")))
+
+    def rarest(name: str, parts: int, whole: int) -> DataFrame:
+        length = F.size("shared") - F.ceil(F.col("n") * parts / whole).cast("int") + 1
+        return (shared.where(length > 0).withColumn("hash", F.explode(F.slice("shared", 1, length)))
+                .select(F.col("hash.hash").alias("hash"), F.struct("id", "component", "n").alias(name)))
+
+    larger, smaller = rarest("larger", SIMILARITY, 100), rarest("smaller", 2 * SIMILARITY, 100 + SIMILARITY)
+    return (smaller.join(larger, "hash")
+            .where((F.col("smaller.component") != F.col("larger.component")) & (F.col("smaller.n") <= F.col("larger.n"))
+                   & (100 * F.col("smaller.n") >= SIMILARITY * F.col("larger.n")))
+            .select(F.least("smaller.id", "larger.id").alias("a"), F.greatest("smaller.id", "larger.id").alias("b"))
+            .distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -188,17 +250,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(describe_sets(docs))
     sets = stored(described.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("rep"), F.max("signature").alias("signature")))
-    first = stored(neighbours(forest(sets.withColumn("component", F.col("rep"))), NEAREST)
-                   .groupBy("a", "b").agg(F.max("more").alias("more")))
-    links = stored(confirmed(first.select("a", "b"), docs))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return (rows.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+                .withColumn("component", F.coalesce("component", "rep")))
+
+    def noted(found: DataFrame, look: str) -> DataFrame:
+        return found.where(F.col("look") == look).select(F.col("a").alias("rep")).distinct()
+
+    first = stored(neighbours(forest(sets.withColumn("component", F.col("rep"))), NEAREST).distinct())
+    tried = first.where("look IS NULL").select("a", "b")
+    links = stored(confirmed(tried, docs))
     groups = connected_components(links)
-    dense = first.where("more").select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    if not dense.isEmpty():
-        labelled = (sets.join(dense, "rep", "left_semi").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-                    .withColumn("component", F.coalesce("component", "rep")))
-        second = stored(neighbours(forest(labelled), REACH).select("a", "b").distinct()
-                        .join(first, ["a", "b"], "left_anti"))
-        groups = connected_components(links.union(confirmed(second, docs)))
+    crowded, far = sets.join(noted(first, "crowded"), "rep", "left_semi"), noted(first, "far")
+    if not crowded.isEmpty():
+        second = stored(neighbours(forest(labelled(crowded)), REACH).distinct())
+        fresh = stored(second.where("look IS NULL").select("a", "b").join(tried, ["a", "b"], "left_anti"))
+        links = stored(links.union(confirmed(fresh, docs)))
+        groups = connected_components(links)
+        far = far.union(noted(second, "far")).distinct()
+    far = stored(far)
+    if not far.isEmpty():
+        hashes = shingle_sets(docs, far.withColumnRenamed("rep", "doc_id")).withColumnRenamed("id", "rep")
+        rest = stored(sharing_pairs(labelled(hashes).withColumnRenamed("rep", "id")))
+        if not rest.isEmpty():
+            groups = connected_components(links.union(confirmed(rest, docs)))
     groups = sets.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
     return described.join(groups, "set_id", "left").select(
