@@ -46,14 +46,14 @@ def test_near_texts_in_a_crowded_region(documents):
     assert {r["doc_id"]: r["component_id"] for r in found} == groups(pairs, texts)
 
 
-def test_sharing_pairs_hold_every_link_between_components(spark):
+def test_links_between_join_all_linked_components(spark):
     texts = crowd(150)
     sets, pairs = linked_texts(texts)
-    rows = [(i, i % 7, near_text.shingles(t).view("int64").tolist()) for i, t in texts.items()]
-    found = near_text.sharing_pairs(spark.createDataFrame(rows, "id long, component long, hashes array<long>"))
+    rows = [(i, i, near_text.shingles(t).view("int64").tolist()) for i, t in texts.items()]
+    found = near_text.links_between(spark.createDataFrame(rows, "id long, component long, hashes array<long>"))
     found = {(r["a"], r["b"]) for r in found.collect()}
-    assert {(a, b) for a, b in pairs if a % 7 != b % 7} <= found
-    assert all(a % 7 != b % 7 for a, b in found)
+    assert found and found <= set(pairs)
+    assert groups(found, texts) == groups(pairs, texts)
 
 
 def test_near_texts(documents):

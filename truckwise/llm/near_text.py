@@ -5,9 +5,8 @@ several short signatures; every one of them defines a sorted order in which
 similar sets share a long prefix. Candidates are the neighbours in an order
 that share at least ``MIN_PREFIX`` values: in a sparse region that admits all
 of them, in a dense region the nearest, which share the longest prefixes. Links
-are confirmed on full shingle sets. A second descent looks further through
-dense regions for sets that the first one left in different components, and an
-exact join on shared shingles settles the sets that had neighbours out of reach.
+are confirmed on full shingle sets. An exact join on shared shingles then
+settles the sets that had more neighbours than were looked at.
 """
 
 from __future__ import annotations
@@ -101,19 +100,16 @@ def forest(sets: DataFrame) -> DataFrame:
                 own = np.ascontiguousarray(values[:, order * DEPTH:(order + 1) * DEPTH]).astype(">u4")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, order, np.int32)), pa.array([row.tobytes() for row in own], pa.binary()),
-                     batch.column("rep"), batch.column("component"), sketch],
-                    ["tree", "prefix", "rep", "component", "sketch"])
+                     batch.column("rep"), sketch], ["tree", "prefix", "rep", "sketch"])
 
-    return map_batches(sets.select("rep", "component", "signature"), run,
-                       "tree int, prefix binary, rep long, component long, sketch binary")
+    return map_batches(sets.select("rep", "signature"), run, "tree int, prefix binary, rep long, sketch binary")
 
 
-def neighbours(trees: DataFrame, nearest: int) -> DataFrame:
-    """Candidate pairs (a, b) of different components, and the sets that need another look.
+def neighbours(trees: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b), and as ``a = b`` the sets that may have others.
 
-    The latter have ``a = b`` and a ``look``: ``crowded`` if a set had more than
-    ``nearest`` candidates, ``far`` if its region goes on beyond ``REACH`` rows or
-    the end of a partition. Orders are cut into ranges of rows, not of keys, so
+    These had more than ``NEAREST`` candidates, or their region goes on beyond
+    ``REACH`` rows or the end of a partition. Orders are cut into ranges of rows, not of keys, so
     a region of any size is spread over tasks.
     """
 
@@ -130,12 +126,12 @@ def neighbours(trees: DataFrame, nearest: int) -> DataFrame:
                 fresh = tail.num_rows
                 table = pa.concat_tables([tail, table])
             tail = table.slice(max(0, table.num_rows - REACH)).combine_chunks()
-            yield _near_rows(table, fresh, nearest)
+            yield _near_rows(table, fresh)
         if tail is not None:
             yield _edge(tail, -1)
 
     ordered = trees.repartitionByRange("tree", "prefix", "rep").sortWithinPartitions("tree", "prefix", "rep")
-    return map_batches(ordered, run, "a long, b long, look string")
+    return map_batches(ordered, run, "a long, b long")
 
 
 def _regions(table: pa.Table) -> np.ndarray:
@@ -144,44 +140,39 @@ def _regions(table: pa.Table) -> np.ndarray:
     return np.column_stack([table["tree"].to_numpy().astype(np.uint32), prefixes[:, :MIN_PREFIX]])
 
 
-def _looks(found: dict[str | None, np.ndarray]) -> pa.RecordBatch:
-    """Rows (a, b, look) from pairs by look."""
-    pairs = np.concatenate(list(found.values()))
-    looks = [look for look, rows in found.items() for _ in range(len(rows))]
-    return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1)),
-                                       pa.array(looks, pa.string())], ["a", "b", "look"])
+def _rows(pairs: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+    found = np.concatenate([pairs, np.column_stack([others, others])])
+    return pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], ["a", "b"])
 
 
 def _edge(table: pa.Table, row: int) -> pa.RecordBatch:
     """The sets in the region of the first or last row, which may go on in another partition."""
     regions = _regions(table)
-    rep = table["rep"].to_numpy()[(regions == regions[row]).all(axis=1)]
-    return _looks({"far": np.column_stack([rep, rep])})
+    return _rows(np.empty((0, 2), np.int64), table["rep"].to_numpy()[(regions == regions[row]).all(axis=1)])
 
 
-def _near_rows(table: pa.Table, fresh: int, nearest: int) -> pa.RecordBatch:
+def _near_rows(table: pa.Table, fresh: int) -> pa.RecordBatch:
     """Pairs within one sorted piece whose later row is at or after ``fresh``."""
     n = table.num_rows
-    rep, component, regions = table["rep"].to_numpy(), table["component"].to_numpy(), _regions(table)
+    rep, regions = table["rep"].to_numpy(), _regions(table)
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(n, len(MULTIPLIERS))
     none = np.empty((0, 2), np.int64)
-    taken, pairs, crowded, far = np.zeros(n, np.int64), [none], [none], none
+    taken, pairs, others = np.zeros(n, np.int64), [none], [none]
     for offset in range(1, min(REACH, n - 1) + 1):
         at = np.flatnonzero((regions[:-offset] == regions[offset:]).all(axis=1))
         if not len(at):
             break
         if offset == REACH:
-            far = np.column_stack([rep[at], rep[at + offset]])
-        at = at[(at + offset >= fresh) & (component[at] != component[at + offset])]
+            others.append(np.column_stack([rep[at], rep[at + offset]]))
+        at = at[at + offset >= fresh]
         alike = np.concatenate([(sketch[part] == sketch[part + offset]).mean(axis=1)
                                 for part in np.array_split(at, len(at) // 4096 + 1)])
         at = at[alike >= LEAST_ESTIMATE]
         taken[at] += 1
         found = np.column_stack([rep[at], rep[at + offset]])
-        pairs.append(found[taken[at] <= nearest])
-        crowded.append(found[taken[at] > nearest])
-    again = {"crowded": np.unique(np.concatenate(crowded)), "far": np.unique(far)}
-    return _looks({None: np.concatenate(pairs)} | {k: np.column_stack([v, v]) for k, v in again.items()})
+        pairs.append(found[taken[at] <= NEAREST])
+        others.append(found[taken[at] > NEAREST])
+    return _rows(np.concatenate(pairs), np.unique(np.concatenate(others)))
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -207,34 +198,40 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                       ).select("a", "b")
 
 
-def sharing_pairs(sets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different components that can be links, without an estimate or a limit.
+def links_between(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components with a link between them, without an estimate or a limit.
 
     ``sets`` has ``id``, ``component`` and ``hashes``. Only shingles found in
     several components can link two of them, and most sets hold too few of
-    these. Of the rest, two linked sets share one of their rarest: in a link the
-    overlap is at least 3/4 of the larger set and 6/7 of the smaller, so it
-    cannot lie wholly behind that many of a set's shared shingles.
+    these. Sets of a component with the same shared shingles overlap with others
+    alike, so the smallest stands for them all. Two linked sets share one of
+    their rarest shared shingles: the overlap is at least 3/4 of the larger set
+    and 6/7 of the smaller, so it cannot lie wholly behind that many.
     """
     each = sets.select("id", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     mixed = stored(each.groupBy("hash").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
                                             F.max("component").alias("high"))
                    .where("low < high").select("hash", "holders"))
-    shared = stored(each.join(small(mixed), "hash").groupBy("id", "component", "n")
-                    .agg(F.array_sort(F.collect_list(F.struct("holders", "hash"))).alias("shared"))
-                    .where(100 * F.size("shared") >= SIMILARITY * F.col("n")))
+    shared = (each.join(small(mixed), "hash").groupBy("id", "component", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "hash"))).alias("shared"))
+              .where(100 * F.size("shared") >= SIMILARITY * F.col("n")))
+    smallest = stored(shared.groupBy("component", F.col("shared.hash").alias("shared"))
+                      .agg(F.min(F.struct("n", "id")).alias("least")).select("least.*", "component", "shared"))
 
-    def rarest(name: str, parts: int, whole: int) -> DataFrame:
+    def rarest(side: str, parts: int, whole: int) -> DataFrame:
         length = F.size("shared") - F.ceil(F.col("n") * parts / whole).cast("int") + 1
-        return (shared.where(length > 0).withColumn("hash", F.explode(F.slice("shared", 1, length)))
-                .select(F.col("hash.hash").alias("hash"), F.struct("id", "component", "n").alias(name)))
+        return smallest.where(length > 0).select(
+            F.explode(F.slice("shared", 1, length)).alias("hash"),
+            *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n")))
 
-    larger, smaller = rarest("larger", SIMILARITY, 100), rarest("smaller", 2 * SIMILARITY, 100 + SIMILARITY)
-    return (smaller.join(larger, "hash")
-            .where((F.col("smaller.component") != F.col("larger.component")) & (F.col("smaller.n") <= F.col("larger.n"))
-                   & (100 * F.col("smaller.n") >= SIMILARITY * F.col("larger.n")))
-            .select(F.least("smaller.id", "larger.id").alias("a"), F.greatest("smaller.id", "larger.id").alias("b"))
-            .distinct())
+    pairs = (rarest("a", 2 * SIMILARITY, 100 + SIMILARITY).join(rarest("b", SIMILARITY, 100), "hash")
+             .where(f"component_a <> component_b AND n_a <= n_b AND 100 * n_a >= {SIMILARITY} * n_b")
+             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    left, right = (smallest.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
+                                   F.col("shared").alias(f"shared_{side}")) for side in ("a", "b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
+            .where(f"100 * overlap >= {SIMILARITY} * (n_a + n_b - overlap)").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -250,31 +247,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(describe_sets(docs))
     sets = stored(described.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("rep"), F.max("signature").alias("signature")))
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return (rows.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-                .withColumn("component", F.coalesce("component", "rep")))
-
-    def noted(found: DataFrame, look: str) -> DataFrame:
-        return found.where(F.col("look") == look).select(F.col("a").alias("rep")).distinct()
-
-    first = stored(neighbours(forest(sets.withColumn("component", F.col("rep"))), NEAREST).distinct())
-    tried = first.where("look IS NULL").select("a", "b")
-    links = stored(confirmed(tried, docs))
+    found = stored(neighbours(forest(sets)).distinct())
+    links = stored(confirmed(found.where("a < b"), docs))
     groups = connected_components(links)
-    crowded, far = sets.join(noted(first, "crowded"), "rep", "left_semi"), noted(first, "far")
-    if not crowded.isEmpty():
-        second = stored(neighbours(forest(labelled(crowded)), REACH).distinct())
-        fresh = stored(second.where("look IS NULL").select("a", "b").join(tried, ["a", "b"], "left_anti"))
-        links = stored(links.union(confirmed(fresh, docs)))
-        groups = connected_components(links)
-        far = far.union(noted(second, "far")).distinct()
-    far = stored(far)
-    if not far.isEmpty():
-        hashes = shingle_sets(docs, far.withColumnRenamed("rep", "doc_id")).withColumnRenamed("id", "rep")
-        rest = stored(sharing_pairs(labelled(hashes).withColumnRenamed("rep", "id")))
-        if not rest.isEmpty():
-            groups = connected_components(links.union(confirmed(rest, docs)))
+    rest = found.where("a = b").select(F.col("a").alias("doc_id"))
+    if not rest.isEmpty():
+        hashes = shingle_sets(docs, rest).join(groups.withColumnRenamed("node", "id"), "id", "left")
+        more = stored(links_between(hashes.withColumn("component", F.coalesce("component", "id"))))
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
     groups = sets.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
     return described.join(groups, "set_id", "left").select(
