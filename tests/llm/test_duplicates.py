@@ -51,7 +51,7 @@ def test_links_between_join_all_linked_components(spark):
     sets, pairs = linked_texts(texts)
     rows = [(i, i, near_text.shingles(t).view("int64").tolist()) for i, t in texts.items()]
     found = near_text.links_between(spark.createDataFrame(rows, "id long, component long, hashes array<long>"))
-    found = {(r["a"], r["b"]) for r in found.collect()}
+    found = {(min(r), max(r)) for r in found.collect()}
     assert found and found <= set(pairs)
     assert groups(found, texts) == groups(pairs, texts)
 
