@@ -104,3 +104,17 @@ def test_near_vectors(spark):
     assert (got <= counts).all() and got.sum() >= 0.98 * counts.sum()
     assert all(found[1500 + i]["n_links"] == 0 and found[1500 + i]["component_id"] == 1500 + i for i in range(len(odd)))
     assert near_vectors.near_duplicate_links(table.limit(0)).count() == 0
+
+
+def test_near_vectors_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 20)  # 600 lists
+    monkeypatch.setattr(near_vectors, "SAMPLE_ROWS", 3000)
+    draw = np.random.default_rng(4)
+    first, noise = draw.normal(size=(2, 6000, 16))
+    rows = np.vstack([first, first + 0.4 * noise])  # evenly spread; the second half lies beside the first
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicate_links(table).select("vec_id", "n_links").toPandas().set_index("vec_id")["n_links"]
+    counts = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = found.sort_index().to_numpy()
+    assert (got <= counts).all() and got.sum() >= 0.98 * counts.sum() > 5000

@@ -1,9 +1,10 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors are dealt to coarse lists by their nearest centre; what remains is coded
-per subspace. Every vector then searches the lists nearest to it: lookup tables
-of its products with the code words give approximate cosines, and wherever the
-known coding error leaves room for a link, the exact cosine decides.
+per subspace. Every vector then searches the lists nearest to it, as far out as
+sampled vectors need to find their links: lookup tables of its products with the
+code words give approximate cosines, and wherever the known coding error leaves
+room for a link, the exact cosine decides.
 
 Equal vectors are compared once. Lists of any length are cut into blocks, so a
 task compares two blocks at a time and emits counts and a spanning forest, never
@@ -28,7 +29,9 @@ COSINE = 0.9
 LIST_ROWS = 500  # aimed at; the number of lists follows the number of vectors
 MOST_LISTS = 4096
 SAMPLE_ROWS = 20_000  # vectors that centres and code words are fitted on
-PROBES = 8
+PROBES = 8  # lists that every vector searches at least
+QUERIES = 2000  # vectors that the search is measured on
+COMPLETE = 0.99  # share of them that must find all their links
 SUBSPACES = 8
 CODE_WORDS = 256
 BLOCK = 2048
@@ -87,6 +90,16 @@ class Quantiser:
         words = [k_means(rest[:, a:b], min(CODE_WORDS, len(rows))) for a, b in zip(cuts, cuts[1:])]
         return cls(centres, words, cuts)
 
+    def gaps(self, rows: np.ndarray) -> np.ndarray:
+        """How far each row lies from the border between its own list and every other.
+
+        A vector of another list is at least that far away.
+        """
+        away = distances(rows, self.centres)
+        own = self.centres[away.argmin(axis=1)]
+        apart = (own**2).sum(axis=1)[:, None] + distances(own, self.centres)
+        return (away - away.min(axis=1, keepdims=True)) / (2 * np.sqrt(np.maximum(apart, 1e-12)))
+
     def encode(self, rows: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the rows, and how far each row lies from what its codes stand for."""
         rest = rows - self.centres[lists]
@@ -137,23 +150,67 @@ def compare_block(own: pd.DataFrame, quantiser: Quantiser, width: int) -> pd.Dat
                          "links": np.concatenate([links[found], np.zeros(len(r_id), np.int64)])})
 
 
-def deal(classes: DataFrame, quantiser: Quantiser, width: int, probes: int) -> DataFrame:
-    """Each vector once in its own list, and once as a query in each of the ``probes`` nearest lists."""
+def partners(queries: np.ndarray) -> np.ndarray:
+    """A vector just linked with each query, in a random direction that follows the spread of the queries."""
+    draw = np.random.default_rng(11)
+    aside = draw.normal(size=(len(queries), len(queries))) @ (queries - queries.mean(axis=0))
+    aside -= (aside * queries).sum(axis=1, keepdims=True) * queries
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return COSINE * queries + np.sqrt(1 - COSINE**2) * aside
+
+
+def search_gap(classes: DataFrame, quantiser: Quantiser, queries: np.ndarray, ids: np.ndarray) -> float:
+    """The gap up to which lists must be searched for ``COMPLETE`` of the queries to find all their links.
+
+    Queries are compared with every vector. Links may be too rare to tell, so the gap also
+    suffices for made-up partners of the queries.
+    """
+    gaps = quantiser.gaps(queries)
+    shared = classes.sparkSession.sparkContext.broadcast((quantiser, queries, ids, gaps))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantiser, queries, ids, gaps = shared.value
+        needed = np.full(len(queries), -1.0)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                rows = matrix(part.column("vector").to_pylist(), queries.shape[1])
+                linked = (queries @ rows.T >= COSINE) & (ids[:, None] != part.column("rep").to_numpy())
+                lists = distances(rows, quantiser.centres).argmin(axis=1)
+                needed = np.maximum(needed, np.where(linked, gaps[:, lists], -1.0).max(axis=1))
+        met = np.flatnonzero(needed >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(needed[met])], ["query", "gap"])
+
+    found = (map_batches(classes.select("rep", "vector"), run, "query long, gap double")
+             .groupBy("query").agg(F.max("gap").alias("gap")).toPandas()["gap"])
+    lists = distances(partners(queries), quantiser.centres).argmin(axis=1)
+    return max(float(np.quantile(needed, COMPLETE, method="higher"))
+               for needed in (gaps[np.arange(len(queries)), lists], found) if len(needed))
+
+
+def deal(classes: DataFrame, quantiser: Quantiser, width: int, probes: int, gap: float) -> DataFrame:
+    """Each vector once in its own list, and once as a query in each list up to ``gap`` away.
+
+    These are at least the ``probes`` nearest lists.
+    """
     shared = classes.sparkSession.sparkContext.broadcast(quantiser)
     probes = min(probes, len(quantiser.centres))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = matrix(batch.column("vector").to_pylist(), width)
-            away = distances(rows, shared.value.centres)
-            nearest = np.argpartition(away, probes - 1, axis=1)[:, :probes]
-            for lists, query in [(away.argmin(axis=1), False), *((nearest[:, i], True) for i in range(probes))]:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists.astype(np.int32)), pa.array(np.full(len(rows), query)),
-                     *(batch.column(c) for c in ("rep", "copies", "vector"))],
-                    ["list", "query", "rep", "copies", "vector"])
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                rows = matrix(part.column("vector").to_pylist(), width)
+                away = distances(rows, shared.value.centres)
+                near = shared.value.gaps(rows) <= gap
+                np.put_along_axis(near, np.argpartition(away, probes - 1, axis=1)[:, :probes], True, axis=1)
+                row, lists = np.nonzero(near)
+                for chosen, into, query in [(np.arange(len(rows)), away.argmin(axis=1), False), *(
+                        (row[i:i + 4 * BLOCK], lists[i:i + 4 * BLOCK], True) for i in range(0, len(row), 4 * BLOCK))]:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(into.astype(np.int32)), pa.array(np.full(len(chosen), query)),
+                         *(part.column(c).take(pa.array(chosen)) for c in ("rep", "copies", "vector"))],
+                        ["list", "query", "rep", "copies", "vector"])
 
     return map_batches(classes.select("rep", "copies", "vector"), run,
                        "list int, query boolean, rep long, copies long, vector array<double>")
@@ -166,17 +223,26 @@ def near_duplicate_links(vectors: DataFrame, probes: int = PROBES) -> DataFrame:
     ``component_id`` (the smallest ``vec_id`` reachable), one row per input row.
     Unusable vectors (see ``usable``) link with nothing. Shorter vectors count as
     padded with zeros, a repeated ``vec_id`` as another vector; other columns are ignored.
+    A vector searches the ``probes`` nearest lists, and more where links may lie beyond.
     """
     spark = vectors.sparkSession
     classes = stored(usable(vectors))
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count:
         chosen = F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) < 1_000_000 * SAMPLE_ROWS / count
-        sample = classes.where(chosen).select("vector").toPandas()["vector"]
+        sample = classes.where(chosen).select("rep", "vector").toPandas()
         if not len(sample):
-            sample = classes.limit(1).toPandas()["vector"]
-        quantiser = Quantiser.fit(matrix(sample, width), min(MOST_LISTS, -(-count // LIST_ROWS)))
-        dealt = stored(deal(classes, quantiser, width, probes))
+            sample = classes.limit(1).select("rep", "vector").toPandas()
+        rows, lists, gap = matrix(sample["vector"], width), min(MOST_LISTS, -(-count // LIST_ROWS)), 0.0
+        if lists > probes:  # else every list is searched
+            # Centres lie closer to the vectors they were fitted on, so others measure the search.
+            asked = np.zeros(len(rows), bool)
+            asked[::-(-len(rows) // min(QUERIES, -(-len(rows) // 5)))] = True
+            quantiser = Quantiser.fit(rows[~asked], lists)
+            gap = search_gap(classes, quantiser, rows[asked], sample["rep"].to_numpy()[asked])
+        else:
+            quantiser = Quantiser.fit(rows, lists)
+        dealt = stored(deal(classes, quantiser, width, probes, gap))
         # At most MOST_LISTS rows.
         blocks = F.broadcast(dealt.groupBy("list").agg(
             F.ceil(F.count_if("query") / BLOCK).cast("int").alias("query_blocks"),
