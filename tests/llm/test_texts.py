@@ -94,3 +94,14 @@ def test_page_text():
             "<p>Drain the <b>tank</b>.</article><div class=comments><p>so true</p></div><footer>contact</footer>")
     assert html_text.main_text(page) == "Brakes & air\nCheck the pressure daily.\nDrain the tank."
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>x</script>") == ""
+
+
+@pytest.mark.parametrize("start", ["<body>", "<body class=page>", "", "<img src=a.png>"])
+def test_page_text_without_the_end_of_the_head(start):
+    head = "<html><head><meta charset=utf-8><title>site</title><style>p {}</style><script>x</script>\n"
+    body = f"{start}<article><h1>Brakes</h1><p>Check the pressure daily.</article><footer>contact</footer>"
+    assert html_text.main_text(head + body) == html_text.main_text(f"{head}</head>{body}") == "Brakes\nCheck the pressure daily."
+
+
+def test_text_ends_the_head():
+    assert html_text.main_text("<head><title>site</title>Check the pressure daily.") == "Check the pressure daily."

@@ -20,9 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.llm.common import map_batches, read
+from truckwise.llm.common import WHITE, map_batches, read
 
 SILENT = {"script", "style", "head", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe"}
+# What may stand in a head; anything else ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template",
+           "title"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -103,7 +106,14 @@ class Page(HTMLParser):
                 break
         return 0
 
+    def end_head(self) -> None:
+        """Close the head if it is the innermost open element; its end tag may be left out."""
+        if self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in EMPTY:
             self.run.append(" ")
             return
@@ -126,6 +136,8 @@ class Page(HTMLParser):
             self.pop(at)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(WHITE):
+            self.end_head()
         if not self.silent:
             self.run.append(data)
             self.linked += len(data) if self.links else 0
