@@ -63,6 +63,23 @@ def test_word_that_gives_a_value_away(documents):
     assert privacy.sanitise(documents([])).count() == 0
 
 
+# People, addresses and numbers below are made up for the test.
+def test_word_beside_several_values_of_one_person(documents):
+    rows = [(0, "write to Quillfeather at q@example.org about the note"), (1, "the phone of Quillfeather is +49 30 5550 1234 at noon"),
+            (2, "Quillfeather paid with 4111 1111 1111 1111 for the item"), (3, "a word with Quillfeather about the item")]
+    # One text with three values, and copies of it, are one surrounding.
+    rows += [(10 + i, "Plumbersby mail p@example.org phone +49 30 5550 9876 or p2@example.org") for i in range(3)]
+    rows += [(20 + i, f"write to the mail a{i}@example.org about the note at noon") for i in range(30)]
+    rows += [(100 + i, f"a word with the phone paid for the item is about {i}") for i in range(60)]
+    found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(documents(rows)).collect()}
+    assert found[0] == "write to [term] at [email] about the note"
+    assert found[1] == "the phone of [term] is [phone] at noon"
+    assert found[2] == "[term] paid with [card] for the item"
+    assert found[3] == "a word with [term] about the item"
+    assert found[10] == "Plumbersby mail [email] phone [phone] or [email]"
+    assert found[20] == "write to the mail [email] about the note at noon"
+
+
 # Chat turns made up for the test.
 @given(st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "\\", "</s>", "[INST]", "<", "\n", "ok"]), max_size=8))
 def test_turns_parse_back(parts):

@@ -23,7 +23,7 @@ TERM = "term"
 NEAR_WORDS = 8
 # A word is generalised when it carries this share of the value's information ...
 DISCLOSURE = 0.9
-# ... in at least this many different surroundings, so that copies of one text are no evidence.
+# ... and stands near such values in at least this many different surroundings, so that copies of one text are no evidence.
 LEAST_CONTEXTS = 3
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -96,28 +96,38 @@ def revealing_words(docs: DataFrame) -> DataFrame:
 
     With N documents, n(v) holding value v, n(w) holding word w and n(v, w) both
     close together, w discloses log(N n(v,w) / (n(v) n(w))) of v's log(N / n(v)).
+    Surroundings count over all values that w discloses, such as one person's
+    address, phone and card. A word seen in ``LEAST_CONTEXTS`` documents can't tell
+    them apart, so no value counts for more than log(N / LEAST_CONTEXTS).
     """
     near = stored(surroundings(docs))
     total = docs.count()
-    known = F.log(F.lit(total) / F.col("with_value"))
+    known = F.log(F.lit(total) / F.greatest("with_value", F.lit(LEAST_CONTEXTS)))
 
     def disclosing(pairs: DataFrame, with_word: str) -> DataFrame:
         shared = F.log(F.lit(total) * F.col("together") / (F.col("with_value") * F.greatest(with_word, "together")))
         return pairs.where((known > 0) & (shared >= DISCLOSURE * known))
 
+    def attested(pairs: DataFrame) -> DataFrame:
+        """The words of the pairs with enough surroundings: of one value, or one from each document over all values."""
+        by_document = (near.join(small(pairs.select("value", "word")), ["value", "word"])
+                       .groupBy("word", "doc_id").agg(F.min("context").alias("context"))
+                       .groupBy("word").agg(F.countDistinct("context").alias("contexts")))
+        return (by_document.union(pairs.groupBy("word").agg(F.max("contexts")))
+                .where(F.col("contexts") >= LEAST_CONTEXTS).select("word").distinct())
+
     # The documents with a word near any value are a lower bound of those with the word, which
     # rules out common words before the corpus is searched.
     pairs = stored(disclosing(
         near.groupBy("value", "word").agg(F.countDistinct("doc_id").alias("together"),
                                           F.countDistinct("context").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
         .join(near.groupBy("value").agg(F.countDistinct("doc_id").alias("with_value")), "value")
         .join(near.groupBy("word").agg(F.countDistinct("doc_id").alias("near_values")), "word"), "near_values"))
     held = stored(docs.where("text IS NOT NULL").select(
         "doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), GAP))).alias("word"))
-        .join(small(pairs.select("word").distinct()), "word"))
+        .join(small(stored(attested(pairs))), "word"))
     counted = pairs.join(held.groupBy("word").agg(F.count("*").alias("with_word")), "word")
-    revealing = stored(disclosing(counted, "with_word").select("word").distinct())
+    revealing = stored(attested(stored(disclosing(counted, "with_word"))))
     return held.join(small(revealing), "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
 
 
