@@ -30,6 +30,14 @@ def test_subset_sum_is_the_closest(items, budget):
     assert sum(length * n for length, n in taken.items()) == max(s for s in sums if s <= budget)
 
 
+@pytest.mark.parametrize("lengths, budget, words", [
+    ([25_000, 30_000], 40_000, 30_000), ([60_000, 100_000], 110_000, 100_000), ([10, 90_000, 95_000], 100_000, 95_010),
+    ([15_000, 18_000, 70_000], 90_000, 88_000), ([50_000, 60_000], 40_000, 0)])
+def test_long_documents_fill_the_budget(lengths, budget, words):
+    taken = mixing.plan_lengths(lengths, [1] * len(lengths), budget)
+    assert max(taken) <= 1 and sum(length * n for length, n in zip(lengths, taken)) == words
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), "ab"[i % 2] if i % 5 else None) for i in range(300)] + [(300, None, "a"), (301, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

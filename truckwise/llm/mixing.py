@@ -79,11 +79,18 @@ def plan_lengths(lengths: list[int], counts: list[int], budget: int) -> list[int
         return list(counts)
     taken = [count * budget // total for count in counts]
     left = budget - sum(length * n for length, n in zip(lengths, taken))
+    # Long documents leave room for the knapsack only as far as short ones can fill it.
+    short = sum(length * (c - n) for length, c, n in zip(lengths, counts, taken) if length <= KNAPSACK_WORDS)
+    room = min(KNAPSACK_WORDS, short)
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        more = min(counts[i] - taken[i], max(0, left - KNAPSACK_WORDS) // lengths[i])
+        more = min(counts[i] - taken[i], max(0, left - room) // lengths[i])
         taken[i] += more
         left -= more * lengths[i]
-    rest = closest_subset(lengths, [c - n for c, n in zip(counts, taken)], min(left, KNAPSACK_WORDS))
+    remaining = [c - n for c, n in zip(counts, taken)]
+    if left < 2 * KNAPSACK_WORDS:
+        rest = closest_subset(lengths, remaining, left)
+    else:  # every remaining document is longer than half of what is left, so one fits at most
+        rest = {max((length for length, n in zip(lengths, remaining) if n and length <= left), default=0): 1}
     return [n + rest.get(length, 0) for length, n in zip(lengths, taken)]
 
 
