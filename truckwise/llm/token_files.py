@@ -38,10 +38,8 @@ CACHED_PIECES = 500_000
 NO_ID = -2**63  # a null doc_id in a file's index
 TAIL = struct.Struct("<8sIIQQQQ")
 MAGIC = b"BITPACK1"
-# White space as the tokenizer's split pattern knows it.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A single space between two other characters always starts a new piece of the text.
-BORDER = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+BORDER = re.compile(r" (?<=\S )(?=\S)")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -92,13 +90,16 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        split = []
-        for text in texts:
-            first, *rest = BORDER.split(text)
-            split.append([first, *[" " + piece for piece in rest]])
+        split = [BORDER.split(text) for text in texts]
+        for pieces in split:
+            # A space marks the piece that starts a text; it stands for the others' missing one.
+            pieces[0] = " " + pieces[0]
         new = list(set().union(*split).difference(self.known))
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        encoded = self.library.encode_batch_fast(
+            [piece[1:] if piece[0] == " " else " " + piece for piece in new], add_special_tokens=False)
+        for piece, found in zip(new, encoded):
+            ids = found.ids
+            self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
