@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truckwise.functions.columns import as_number
+from truckwise.operators import attribution as A
 from truckwise.operators import boosting as B
 from truckwise.operators import evaluation as E
 from truckwise.operators import impute as I
@@ -488,6 +489,16 @@ def inspection_list(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def inspection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every model feature pushed the fault score of each listed vehicle up or down, in log-odds."""
+    saved = saved_model(spark, folder)
+    listed = inspection_list(spark, folder).select("vehicle_id", "reading_id")
+    readings = current_readings(spark, folder).drop("vehicle_id").join(listed, "reading_id")
+    rows = saved.prep.apply(readings, keep=("vehicle_id", "reading_id"))
+    leaves = A.model_leaves(spark, saved.model, f"{saved.path}/gbt")
+    return A.explain(rows, ["vehicle_id", "reading_id"], saved.prep.features, leaves)
+
+
 def export_model(spark: SparkSession, saved: SavedModel, path: str) -> DataFrame:
     """Write a saved model, its preparation and its threshold to ``path``; one row per part written."""
     meta = saved.meta
