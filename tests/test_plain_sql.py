@@ -7,9 +7,9 @@ import os
 import pytest
 
 import compare as C
-from truckwise.plans import costs, features, history, profiling, readings_jobs, scoring
+from truckwise.plans import costs, drift, features, history, profiling, readings_jobs, scoring
 
-MODULES = [scoring, profiling, features, readings_jobs, costs, history]
+MODULES = [scoring, profiling, features, readings_jobs, costs, history, drift]
 
 
 def _cases():
