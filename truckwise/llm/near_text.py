@@ -20,17 +20,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truckwise.llm.common import map_batches, read, small, stored
+from truckwise.llm.common import map_batches, read, ship_package, small, stored
 from truckwise.llm.components import connected_components
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent of the union
 ORDERS = 16
 DEPTH = 6
-MIN_PREFIX = 3
+MIN_PREFIX = 2
 NEAREST = 3
 REACH = 64
-LEAST_ESTIMATE = 0.6  # of similarity, from 96 values: over three standard errors below a link
+FEW = 8  # sets with a shingle that are compared two by two; more of them are a crowd
+BLOCK = 2000
+COLUMNS = 4096
+LEAST_ESTIMATE = 0.55  # of similarity, from 96 values: over four standard errors below a link
 
 _random = np.random.default_rng(7)
 MULTIPLIERS = _random.integers(1, 2**63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -198,15 +201,56 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                       ).select("a", "b")
 
 
-def links_between(sets: DataFrame) -> DataFrame:
+def compare_sets(table: pa.Table) -> pa.Table:
+    """Links between the sets of two blocks, only as many as join their components.
+
+    Overlaps of all pairs are matrix products over some thousand shingles at a time.
+    """
+    component, n = table["component"].to_numpy(), table["n"].to_numpy()
+    hashes = table["shared"].combine_chunks()
+    lengths = np.diff(hashes.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(n)), lengths)
+    _, column = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    left, right = np.flatnonzero(table["first"].to_numpy()), np.flatnonzero(table["second"].to_numpy())
+    overlap = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        held = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(n), COLUMNS), np.float32)
+        holds[owner[held], column[held] - start] = 1
+        overlap += holds[left] @ holds[right].T
+    linked = 100 * overlap >= SIMILARITY * (n[left, None] + n[right] - overlap)
+    a, b = np.nonzero(linked & (component[left, None] != component[right]))
+    a, b = left[a], right[b]
+    pairs, at = np.unique(np.column_stack([component[a], component[b]]), axis=0, return_index=True)
+    joined: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in joined:
+            node = joined[node]
+        return node
+
+    kept = []
+    for (one, other), i in zip(pairs.tolist(), at.tolist()):
+        one, other = root(one), root(other)
+        if one != other:
+            joined[max(one, other)] = min(one, other)
+            kept.append(i)
+    ids = table["id"].to_numpy()
+    return pa.table({"a": ids[a[kept]], "b": ids[b[kept]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def links_between(sets: DataFrame, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that join all components with a link between them, without an estimate or a limit.
 
     ``sets`` has ``id``, ``component`` and ``hashes``. Only shingles found in
     several components can link two of them, and most sets hold too few of
     these. Sets of a component with the same shared shingles overlap with others
     alike, so the smallest stands for them all. Two linked sets share one of
-    their rarest shared shingles: the overlap is at least 3/4 of the larger set
-    and 6/7 of the smaller, so it cannot lie wholly behind that many.
+    their rarest shared shingles: the overlap is at least 3/4 of either, so it
+    cannot lie wholly behind the first quarter. Such a shingle with few holders gives its pairs at
+    once. Those with more join their holders to crowds, whose members are compared in blocks.
     """
     each = sets.select("id", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     mixed = stored(each.groupBy("hash").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
@@ -217,21 +261,38 @@ def links_between(sets: DataFrame) -> DataFrame:
               .where(100 * F.size("shared") >= SIMILARITY * F.col("n")))
     smallest = stored(shared.groupBy("component", F.col("shared.hash").alias("shared"))
                       .agg(F.min(F.struct("n", "id")).alias("least")).select("least.*", "component", "shared"))
-
-    def rarest(side: str, parts: int, whole: int) -> DataFrame:
-        length = F.size("shared") - F.ceil(F.col("n") * parts / whole).cast("int") + 1
-        return smallest.where(length > 0).select(
-            F.explode(F.slice("shared", 1, length)).alias("hash"),
-            *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n")))
-
-    pairs = (rarest("a", 2 * SIMILARITY, 100 + SIMILARITY).join(rarest("b", SIMILARITY, 100), "hash")
-             .where(f"component_a <> component_b AND n_a <= n_b AND 100 * n_a >= {SIMILARITY} * n_b")
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    rarest = smallest.select("id", "component", F.explode(F.slice(
+        "shared", 1, F.size("shared") - F.ceil(F.col("n") * SIMILARITY / 100).cast("int") + 1)).alias("hash"))
+    holders = stored(rarest.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id").alias("least")).where("holders > 1"))
+    few = rarest.join(small(holders.where(F.col("holders") <= FEW).select("hash")), "hash")
+    pairs = few.groupBy("hash").agg(F.array_sort(F.collect_list(F.struct("id", "component"))).alias("held")).select(
+        F.explode("held").alias("x"), "held").select("x", F.explode("held").alias("y")).where(
+        "x.id < y.id AND x.component <> y.component").select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     left, right = (smallest.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
                                    F.col("shared").alias(f"shared_{side}")) for side in ("a", "b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
-            .where(f"100 * overlap >= {SIMILARITY} * (n_a + n_b - overlap)").select("a", "b"))
+    links = (pairs.join(left, "a").join(right, "b")
+             .withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
+             .where(f"100 * overlap >= {SIMILARITY} * (n_a + n_b - overlap)").select("a", "b"))
+    many = rarest.join(small(holders.where(F.col("holders") > FEW).select("hash", "least")), "hash")
+    met = stored(many.select(F.col("id").alias("a"), F.col("least").alias("b")).distinct())
+    return links.union(crowd_links(smallest, met, block))
+
+
+def crowd_links(sets: DataFrame, met: DataFrame, block: int) -> DataFrame:
+    """Links between the ``sets`` of every crowd. ``met`` joins the members of a crowd by pairs (a, b)."""
+    ship_package(sets.sparkSession)
+    crowds = connected_components(met).withColumnRenamed("node", "id")
+    members = stored(met.select(F.col("a").alias("id")).distinct().join(crowds, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("crowd")))
+    blocks = members.groupBy("crowd").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    # Every block meets each block of its crowd once, itself included.
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    dealt = (sets.join(members, "id").join(blocks, "crowd").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id",
+                     "component", "n", "shared")
+             .withColumn("first", F.expr("own = i")).withColumn("second", F.expr("own = j")))
+    return dealt.groupBy("crowd", "i", "j").applyInArrow(compare_sets, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
