@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 # Rows of a few short columns that are still broadcast.
 BROADCAST_ROWS = 500_000
+PIECE_BYTES = 8_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,8 +63,16 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PIECE_BYTES``: Arrow counts rows, whatever the length of their texts."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the workers."""
+    """``mapInArrow`` over ``pieces`` of the rows, with this package available to the workers."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: run(pieces(batches)), schema)
