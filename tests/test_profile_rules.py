@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from truckwise.operators import impute as I
 from truckwise.operators import profile as P
@@ -72,3 +73,9 @@ def test_fill_twice_changes_nothing(spark):
     twice = I.apply_fill(once, {"x": 3.0}, {"c": "z"})
     assert sorted(once.collect()) == sorted(twice.collect())
     assert all(r["x"] is not None and r["c"] is not None for r in once.collect())
+
+
+def test_bins_at_powers_of_two(spark):
+    sizes = [n for e in range(2, 62) for n in (2**e - 1, 2**e, 2**e + 1)]
+    found = spark.createDataFrame([(n,) for n in sizes], "n long").select("n", P.bin_count(F.col("n")).alias("k")).collect()
+    assert all(2 ** (r["k"] - 2) < r["n"] <= 2 ** (r["k"] - 1) for r in found)

@@ -144,11 +144,16 @@ def top_numeric(stats: DataFrame, n: int, groups: Sequence[str] = ()) -> DataFra
         *groups, "feature", "rank", F.col("n").alias("count"), "min", "max", "std")
 
 
+def bin_count(n: Column) -> Column:
+    """ceil(log2 n) + 1 for n > 1, by counting binary digits: a rounded logarithm can be just above a whole number."""
+    return F.length(F.bin(n - 1)) + 1
+
+
 def histogram(long: DataFrame, summary: DataFrame, top: int = 6, groups: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins, k = ceil(log2 n) + 1, over the ``top`` first columns of ``summary``."""
     keys = [*groups, "feature"]
     k = F.when(F.col("min") == F.col("max"), F.lit(1)).otherwise(
-        (F.ceil(F.log2(F.col("count").cast("double"))) + 1).cast("int"))
+        bin_count(F.col("count")))
     spec = summary.where(F.col("rank") <= top).where(F.col("count") > 0).select(
         *keys, F.col("count").alias("n"), "min", "max", k.alias("k"))
     spec = spec.withColumn("w", (F.col("max") - F.col("min")) / F.col("k"))
