@@ -63,6 +63,36 @@ def test_merging_a_batch_twice_changes_nothing(spark, tiny):
     assert sorted(S.read_bucketed(spark, target).collect()) == once
 
 
+def test_replaced_file_and_new_model_start_the_streams_anew(spark, tiny):
+    from truckwise.operators import boosting as B
+    from truckwise.plans import modeling as M
+    from truckwise.streaming import alerts as A
+
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    path = table_path(folder, "air_readings")
+    raw = spark.read.parquet(table_path(tiny, "air_readings"))
+
+    def put(rows):
+        rows.toPandas().astype({"recorded_at": "datetime64[us]", "ingested_at": "datetime64[us]"}).to_parquet(
+            path, index=False, schema=pa_schema)
+
+    import pyarrow.parquet as pq
+
+    pa_schema = pq.read_schema(table_path(tiny, "air_readings"))
+    for rows in (raw.where("reading_id % 2 = 0"), raw):
+        put(rows)
+        got = S.stream_ingest_readings(spark, folder)
+        assert sorted(r[0] for r in got.select("reading_id").collect()) == sorted(
+            r[0] for r in current_readings(spark, folder).select("reading_id").collect())
+    latest = current_readings(spark, folder).where(F.col("batch") == "current")
+    for rounds in (2, 4):
+        saved = M.train_and_save(spark, folder, B.Settings(max_iter=rounds, max_depth=3, step_size=0.3))
+        want = A.score_readings(saved, latest).where(F.col("score") >= saved.threshold)
+        got = A.stream_inspection_alerts(spark, folder)
+        assert sorted((r["reading_id"], round(r["score"], 12)) for r in got.collect()) == sorted(
+            (r["reading_id"], round(r["score"], 12)) for r in want.collect())
+
+
 def test_schema_mismatch_fails(spark, tmp_path):
     bad = spark.read.parquet(table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "air_readings"))
     path = str(tmp_path / "air_readings.parquet")

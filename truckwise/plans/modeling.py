@@ -34,7 +34,7 @@ from truckwise.operators import impute as I
 from truckwise.operators import profile as P
 from truckwise.operators import prune as PR
 from truckwise.plans import features as FE
-from truckwise.plans.inputs import current_readings, labelled, table_path
+from truckwise.plans.inputs import artifact_dir, current_readings, labelled
 from truckwise.plans.readings_jobs import latest_per_vehicle, with_home_depot
 from truckwise.session import work_dir
 from truckwise.sources import readings as R
@@ -116,11 +116,6 @@ def fit_preparation(tf: FE.TrainingFeatures) -> Preparation:
                        {f: binary[f] for f in kept if f in binary}, categorical, drops)
 
 
-def artifact_dir(spark: SparkSession, folder: str, kind: str) -> str:
-    """The folder of one kind of artifact made from the readings as their files are now."""
-    return work_dir(spark, folder, kind, store.fingerprint(spark, table_path(folder, "air_readings")))
-
-
 def write_prepared(spark: SparkSession, folder: str) -> tuple[str, Preparation]:
     """Fit on train, apply to the labelled readings of every split, write one table per split."""
     out = store.new_version(artifact_dir(spark, folder, "prepared"))

@@ -35,11 +35,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (never an input path)."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished files in ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small new text file that appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    fs, part = _fs(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(part, target):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file as a whole."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

@@ -1,88 +1,36 @@
 """Incremental maintenance of the cleaned readings table: batch upserts and a streaming ingest.
 
-The table is partitioned by a hash bucket of ``reading_id``, so every version
-of a reading lands in the same bucket.  Merging a set of new rows reads only
-the buckets they touch, keeps the greatest ``ingested_at`` per reading and
-rewrites those buckets with dynamic partition overwrite; untouched buckets
-are never read or written.  A merge is idempotent, so replaying a batch (a
-retried micro-batch after a failure, or the same file twice) changes nothing,
-and late rows merge like any other.
+The table keeps the greatest ``ingested_at`` per reading (see
+``truckwise.sources.merged``). A merge may be stopped at any point and
+repeated: replaying a batch (a retried micro-batch after a failure, or the
+same file twice) changes nothing, and late rows merge like any other.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truckwise.functions.columns import utc_instant
-from truckwise.plans.inputs import table_path
+from truckwise.plans.inputs import artifact_dir, table_path
 from truckwise.session import work_dir
+from truckwise.sources import merged
 from truckwise.sources import readings as R
 from truckwise.sources import store
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+VERSION = "ingested_at"
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def read_bucketed(spark: SparkSession, target: str, schema=None, only=None) -> DataFrame:
+    """The newest version of every reading in the table, or in its buckets ``only``."""
+    return merged.read(spark, target, R.KEY, VERSION, schema, only)
 
 
-def has_buckets(spark: SparkSession, target: str) -> bool:
-    """True once the table holds at least one bucket folder."""
-    return any(n.startswith(BUCKET + "=") for n in store.list_dirs(spark, target))
-
-
-def read_bucketed(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """The table without its bucket column, in ``schema``'s column order when given."""
-    df = spark.read.parquet(target).drop(BUCKET)
-    return df if schema is None else df.select(*[f.name for f in schema.fields])
-
-
-def merge_buckets(spark: SparkSession, target: str, changes: DataFrame, key: str,
-                  resolve: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Rewrite the buckets of ``target`` that ``changes`` touch with ``resolve(existing_rows, changes)``.
-
-    ``existing_rows`` are the target rows of the touched buckets only.  The
-    merged rows are staged first, because a job cannot overwrite the files
-    it reads, then moved in bucket by bucket.  Returns the touched buckets.
-    """
-    changes = changes.withColumn(BUCKET, bucket_of(key, buckets)).persist()
-    try:
-        # At most ``buckets`` values.
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
-            return touched
-        if has_buckets(spark, target):
-            existing = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-            merged = resolve(existing.drop(BUCKET), changes.drop(BUCKET))
-        else:
-            merged = resolve(None, changes.drop(BUCKET))
-        merged = merged.withColumn(BUCKET, bucket_of(key, buckets))
-        staging = f"{target}__staging/{uuid.uuid4().hex}"
-        merged.write.partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target))
-        store.remove_own(spark, staging)
-        return touched
-    finally:
-        changes.unpersist()
-
-
-def keep_latest(existing: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The greatest ``ingested_at`` per reading over the old and the new rows."""
-    both = changes if existing is None else existing.unionByName(changes)
-    return R.latest_versions(both)
-
-
-def merge_readings(spark: SparkSession, target: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def merge_readings(spark: SparkSession, target: str, rows: DataFrame, buckets: int = merged.BUCKETS) -> list[int]:
     """Clean raw snapshot rows and merge them into the cleaned readings table at ``target``."""
-    cleaned = R.clean(rows.select(*R.COLUMNS))
-    return merge_buckets(spark, target, R.latest_versions(cleaned), R.KEY, keep_latest, buckets)
+    return merged.merge(spark, target, R.clean(rows.select(*R.COLUMNS)), R.KEY, VERSION, buckets)
 
 
 def upsert_readings(spark: SparkSession, folder: str, split_at=(2025, 7, 1), batches: int = 3) -> DataFrame:
@@ -116,7 +64,7 @@ def stream_source(spark: SparkSession, path: str, max_files: int | None = None)
 
 
 def run_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      buckets: int = DEFAULT_BUCKETS, max_files: int | None = None, available_now: bool = True):
+                      buckets: int = merged.BUCKETS, max_files: int | None = None, available_now: bool = True):
     """Start the ingest stream: clean each micro-batch and merge it into ``target``.
 
     Progress lives in ``checkpoint``; a restart resumes after the last
@@ -133,8 +81,12 @@ def run_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream every snapshot file into the cleaned readings table and return the table once caught up."""
-    base = work_dir(spark, folder, "stream_ingest")
+    """Stream every snapshot file into the cleaned readings table and return the table once caught up.
+
+    Table and checkpoint belong to the files as they are now, so replaced files start a new table. For a folder
+    that only gains files, ``run_ingest_stream`` continues one table.
+    """
+    base = artifact_dir(spark, folder, "stream_ingest")
     query = run_ingest_stream(spark, table_path(folder, "air_readings"), f"{base}/readings", f"{base}/checkpoint")
     query.awaitTermination()
     return read_bucketed(spark, f"{base}/readings", R.SCHEMA)
