@@ -66,7 +66,7 @@ def test_pca_matches_numpy(spark):
     assert ratios == pytest.approx(vals[order[:2]] / vals.sum())
 
 
-def test_range_path_matches_per_pair_path(spark, monkeypatch):
+def test_ranges_change_nothing(spark, monkeypatch):
     from truckwise.operators import ordered
 
     rng = np.random.default_rng(4)
@@ -76,10 +76,46 @@ def test_range_path_matches_per_pair_path(spark, monkeypatch):
     rows = [tuple(None if np.isnan(v) else float(v) for v in t) for t in zip(x, y, z)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
     cols = ["a", "b", "c"]
-    per_pair = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols).collect()}
-    # Tiny ranges force several range buckets per pair on the distinct-value path.
+    whole = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols).collect()}
+    # Tiny ranges force several range buckets per column.
     monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 40)
-    ranged = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols, 10**12).collect()}
-    assert per_pair.keys() == ranged.keys()
-    for k, (n, r) in per_pair.items():
+    ranged = {(r["feature_a"], r["feature_b"]): (r["n"], r["r"]) for r in C.spearman(df, cols).collect()}
+    assert whole.keys() == ranged.keys()
+    for k, (n, r) in whole.items():
         assert ranged[k][0] == n and ranged[k][1] == pytest.approx(r, abs=1e-12)
+
+
+def test_pairs_match_pandas_where_columns_miss_rows_together(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    m = rng.normal(size=(500, 6)) + rng.normal(size=(500, 1)) + 1e6
+    m[:, 1] = np.round(m[:, 1])  # ties
+    m[rng.random(500) < 0.3, 2:4] = np.nan  # two columns missing in the same rows
+    m[rng.random(500) < 0.6, 4] = np.nan
+    m[np.isnan(m[:, 4]), 5] = 0.1  # constant beside column e only where e is missing
+    m[:, 5] = np.where(np.isnan(m[:, 4]), m[:, 5], 0.3)
+    cols = list("abcdef")
+    pdf = pd.DataFrame(m, columns=cols)
+    pdf["id"] = np.arange(500)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None),
+                               ", ".join(f"{c} double" for c in cols) + ", id long").repartition(3)
+    for method, got in (("pearson", C.pearson(df, cols)), ("spearman", C.spearman(df, cols, "id")),
+                        ("spearman", C.spearman(df, cols))):
+        want = pdf[cols].corr(method=method)
+        rows = got.collect()
+        assert len(rows) == 15
+        for r in rows:
+            a, b = r["feature_a"], r["feature_b"]
+            assert r["n"] == len(pdf[[a, b]].dropna())
+            if (a, b) == ("e", "f"):
+                assert r["r"] is None
+            else:
+                assert r["r"] == pytest.approx(want.loc[a, b], abs=1e-9)
+
+
+def test_no_rows_and_single_columns(spark):
+    df = spark.createDataFrame([], "a double, b double")
+    for f in (C.pearson, C.spearman):
+        assert [tuple(r) for r in f(df, ["a", "b"]).collect()] == [("a", "b", 0, None)]
+        assert f(df, ["a"]).count() == 0

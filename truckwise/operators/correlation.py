@@ -1,15 +1,18 @@
 """Pairwise Pearson and Spearman correlation over each pair's complete rows.
 
-Pair rows are generated inside the scan: every input row yields one
-``(feature_a, feature_b, x, y)`` row per pair where both values are present,
-so there is no self-join and no row ever meets another row.  Pearson is then
-one grouped aggregate with Spark's stable co-moment functions.  Spearman
-ranks within each pair's rows: distinct (pair, x, y) combinations are
-counted and each side gets exact average ranks.  Pairs proven small enough
-for one task (at most a million rows) are ranked and correlated per pair
-with pandas in ``applyInPandas``; larger ones rank distinct values with
-range-split running totals in the JVM (so a value held by a third of the
-rows is one counted row) and join the ranks back.
+Pearson needs six sums per pair. Each task gets them for all pairs at once, as
+products of its matrix of values and its matrix of presence flags, and Spark
+adds up the tasks' results: columns x columns rows per task, whatever its size.
+
+Spearman ranks within each pair's rows, so a value has another rank beside
+every column that misses other rows. Values are counted once per column, with
+one count per pattern of missing rows; running totals of these counts give all
+ranks of a value together. The ranks go back to the rows by value, and the
+same kind of matrix product adds them up. A reading is shuffled as one row per
+column, never as one per pair, and a value held by a third of the rows is one
+counted row; adaptive execution splits its join.
+
+Missing are nulls and NaN.
 """
 
 from __future__ import annotations
@@ -18,114 +21,167 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from truckwise.functions.columns import as_number
-from truckwise.operators.ordered import ROWS_PER_BUCKET, average_ranks
+from truckwise.functions.columns import as_number, null_nan
+from truckwise.operators.ordered import buckets_for, running_totals
 from truckwise.session import ship_by_value
 
-# Small pairs are ranked in Python workers; send this module's code with them.
+# Tasks add up matrices in Python workers; send this module's code with them.
 ship_by_value(sys.modules[__name__])
 
 PAIR = ["feature_a", "feature_b"]
-
-
-def pair_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (input row, pair a < b in list order) where both values are present."""
-    vals = {c: as_number(df, c) for c in columns}
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  vals[a].alias("x"), vals[b].alias("y")))
-    if not pairs:
-        schema = "feature_a string, feature_b string, x double, y double"
-        return df.sparkSession.createDataFrame([], ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keep] + [schema]))
-    exploded = df.select(*keep, F.explode(F.array(*pairs)).alias("_p")).select(*keep, "_p.*")
-    return exploded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+SUMS = ["n", "x", "xx", "xy"]
 
 
 def pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """r = sample covariance / (sample std a * sample std b); null under 2 rows or with a constant side."""
-    rows = pair_rows(df, columns)
-    agg = rows.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("_c"),
-        F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"))
-    r = F.when(F.col("n") >= 2, F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy")))
-    return _all_pairs(df, columns, agg.select(*PAIR, "n", r.alias("r")))
+    values = _values(df, columns)
+    if len(columns) < 2:
+        return _pairs_frame(df, columns, {}, None)
+    # Sums around each column's mean lose no digits to a large offset.
+    means = values.agg(*[F.avg(c) for c in values.columns]).first()
+    s = pair_sums(values, [m or 0.0 for m in means])
+
+    def r(a: int, b: int) -> float | None:
+        n = s["n"][a, b]
+        if n < 2 or s["low"][a, b] == s["high"][a, b] or s["low"][b, a] == s["high"][b, a]:
+            return None
+        xa, xb = s["x"][a, b], s["x"][b, a]
+        return _ratio(s["xy"][a, b] - xa * xb / n, s["xx"][a, b] - xa * xa / n, s["xx"][b, a] - xb * xb / n)
 
+    return _pairs_frame(df, columns, s, r)
 
-def spearman(df: DataFrame, columns: Sequence[str], max_pair_rows: int | None = None) -> DataFrame:
+
+def spearman(df: DataFrame, columns: Sequence[str], key: str | None = None) -> DataFrame:
     """Pearson correlation of average ranks taken within each pair's complete rows.
 
-    ``max_pair_rows`` is an upper bound on any pair's row count when the
-    caller knows one (such as the largest non-missing count of the columns);
-    otherwise it is counted.
+    ``key`` names a column that is unique in ``df``. Without one, equal rows are counted together first, and the
+    values themselves tell rows apart.
+    """
+    if len(columns) < 2:
+        return _pairs_frame(df, columns, {}, None)
+    values = _values(df, columns, key)
+    names = values.columns[-len(columns):]
+    present = pair_sums(values.select(*names), [0.0] * len(columns))["n"]
+    if key is None:
+        rows, ids = values.groupBy(*names).agg(F.count(F.lit(1)).alias("weight")), names
+    else:
+        rows, ids = values.withColumn("weight", F.lit(1)), [values.columns[0]]
+    # Columns present in the same rows share a pattern; the first of them stands for it.
+    size = np.diag(present)
+    shared = (present == size[:, None]) & (present == size[None, :])
+    first = shared.argmax(axis=1)
+    patterns = sorted(set(first.tolist()))
+    pattern_of = np.searchsorted(patterns, first)
+
+    counts = [f"c{k}" for k in range(len(patterns))]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("col"), F.col(c).alias("value")) for i, c in enumerate(names)]))
+    held = [F.when(F.col(names[f]).isNotNull(), F.col("weight")).otherwise(0).alias(c) for f, c in zip(patterns, counts)]
+    counted = rows.select(*held, cells.alias("cell")).where("cell.value IS NOT NULL").groupBy(
+        F.col("cell.col").alias("col"), F.col("cell.value").alias("value")).agg(*[F.sum(c).alias(c) for c in counts])
+    totals = running_totals(counted, ["col"], "value", counts, buckets_for(int(size.max())))
+    # One row per column: the rows that each pattern leaves of it.
+    left = df.sparkSession.createDataFrame(
+        [(i, [float(present[i, f]) for f in patterns]) for i in range(len(columns))], "col int, left array<double>")
+    # Average rank less its mean (n + 1) / 2, which keeps sums small; halves are exact.
+    centred = F.array(*[F.col(f"cum_{c}") - (F.col(c) + F.col("left")[k]) / 2 for k, c in enumerate(counts)])
+    ranks = totals.join(F.broadcast(left), "col").select("col", "value", centred.alias("ranks"))
+    placed = rows.select(*ids, "weight", cells.alias("cell")).where("cell.value IS NOT NULL").select(
+        *ids, "weight", F.col("cell.col").alias("col"), F.col("cell.value").alias("value"))
+    # A row has at most one entry per column.
+    ranked = placed.join(ranks, ["col", "value"]).groupBy(*ids, "weight").agg(
+        F.collect_list("col").alias("cols"), F.flatten(F.collect_list("ranks")).alias("ranks"))
+    s = _rank_sums(ranked.select("weight", "cols", "ranks"), pattern_of, len(patterns))
+    return _pairs_frame(df, columns, {"n": present}, lambda a, b: _ratio(s["xy"][a, b], s["xx"][a, b], s["xx"][b, a]))
+
+
+def _values(df: DataFrame, columns: Sequence[str], key: str | None = None) -> DataFrame:
+    """The columns as numbers under plain names, after the key."""
+    keys = [] if key is None else [F.col(key).alias("key")]
+    return df.select(*keys, *[null_nan(as_number(df, c).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)])
+
+
+def _ratio(xy: float, xx: float, yy: float) -> float | None:
+    return float(xy / np.sqrt(xx) / np.sqrt(yy)) if xx > 0 and yy > 0 else None
+
+
+def _pairs_frame(df: DataFrame, columns: Sequence[str], sums: dict, r) -> DataFrame:
+    """Every pair a < b in list order with its number of complete rows."""
+    rows = [(columns[a], columns[b], int(sums["n"][a, b]), r(a, b))
+            for a in range(len(columns)) for b in range(a + 1, len(columns))]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, n long, r double")
+
+
+def pair_sums(values: DataFrame, shift: Sequence[float]) -> dict[str, np.ndarray]:
+    """Per ordered pair (a, b), over the rows holding both: count, sums of a, a * a and a * b, least and greatest a.
+
+    Sums are taken after subtracting ``shift``.
     """
-    rows = pair_rows(df, columns)
-    largest = max_pair_rows
-    if largest is None:
-        largest = rows.groupBy(*PAIR).count().agg(F.max("count")).first()[0] or 0
-    if largest <= ROWS_PER_BUCKET:
-        return _all_pairs(df, columns, _spearman_per_pair(rows))
-    ranked = _ranked_by_ranges(rows)
-    # Ranks are centred on their known mean (n + 1) / 2 before multiplying,
-    # which keeps the sums small and exact enough for very long columns.
-    agg = ranked.groupBy(*PAIR).agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("c") * F.col("rx") * F.col("ry")).alias("_sxy"),
-        F.sum(F.col("c") * F.col("rx") * F.col("rx")).alias("_sxx"),
-        F.sum(F.col("c") * F.col("ry") * F.col("ry")).alias("_syy"),
-    )
-    r = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
-               F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
-    return _all_pairs(df, columns, agg.select(*PAIR, "n", r.alias("r")))
-
-
-def centred_rank_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
-    """Spearman r of two equal-length arrays: average ranks, centred on (n + 1) / 2."""
-    n = len(x)
-    if n < 2:
-        return None
-    rx = pd.Series(x).rank(method="average").to_numpy() - (n + 1) / 2.0
-    ry = pd.Series(y).rank(method="average").to_numpy() - (n + 1) / 2.0
-    sxx, syy = float(rx @ rx), float(ry @ ry)
-    if sxx <= 0 or syy <= 0:
-        return None
-    return float(rx @ ry) / float(np.sqrt(sxx * syy))
-
-
-def _spearman_per_pair(rows: DataFrame) -> DataFrame:
-    """Pairs known to hold at most ``ROWS_PER_BUCKET`` rows each: rank and correlate each pair in one task."""
-
-    def one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        r = centred_rank_correlation(pdf["x"].to_numpy(), pdf["y"].to_numpy())
-        return pd.DataFrame({"feature_a": [pdf["feature_a"].iloc[0]], "feature_b": [pdf["feature_b"].iloc[0]],
-                             "n": [len(pdf)], "r": [r]})
-
-    return rows.groupBy(*PAIR).applyInPandas(one_pair, "feature_a string, feature_b string, n long, r double")
-
-
-def _ranked_by_ranges(rows: DataFrame) -> DataFrame:
-    """Large pairs: rank distinct values per side with range-split running totals, then join back."""
-    # Read three times (two rankings and the final sums): keep it.
-    joint = rows.groupBy(*PAIR, "x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
-    rx = average_ranks(joint.groupBy(*PAIR, "x").agg(F.sum("c").alias("n")), PAIR, "x")
-    ry = average_ranks(joint.groupBy(*PAIR, "y").agg(F.sum("c").alias("n")), PAIR, "y")
-    cx = rx.select(*PAIR, "x", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("rx"))
-    cy = ry.select(*PAIR, "y", (F.col("rank") - (F.col("group_n") + 1) / 2.0).alias("ry"))
-    return joint.join(cx, [*PAIR, "x"], "inner").join(cy, [*PAIR, "y"], "inner").select(*PAIR, "c", "rx", "ry")
-
-
-def _all_pairs(df: DataFrame, columns: Sequence[str], found: DataFrame) -> DataFrame:
-    """Every pair a < b, with n = 0 and r null where no row has both values."""
-    names = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    spark = df.sparkSession
-    allp = spark.createDataFrame(names, "feature_a string, feature_b string")
-    out = allp.join(found, PAIR, "left")
-    return out.select(*PAIR, F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("r").cast("double").alias("r"))
+    p = len(shift)
+
+    def task(batches):
+        total = {name: np.zeros((p, p)) for name in SUMS}
+        low, high = np.full((p, p), np.inf), np.full((p, p), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            there = ~np.isnan(x)
+            flags, moved = there.astype(float), np.where(there, x - shift, 0.0)
+            total["n"] += flags.T @ flags
+            total["x"] += moved.T @ flags
+            total["xx"] += (moved * moved).T @ flags
+            total["xy"] += moved.T @ moved
+            for b in range(p):
+                beside = x[there[:, b]]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(beside, axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(beside, axis=0, initial=-np.inf))
+        yield _cells(total | {"low": low, "high": high})
+
+    return _added(values, task, p, SUMS, ["low", "high"])
+
+
+def _rank_sums(ranked: DataFrame, pattern_of: np.ndarray, patterns: int) -> dict[str, np.ndarray]:
+    """Per ordered pair (a, b): sums of squared ranks of a, and of the products of both ranks."""
+    p = len(pattern_of)
+
+    def task(batches):
+        total = {name: np.zeros((p, p)) for name in ("xx", "xy")}
+        for batch in batches:
+            weight, cols, ranks = batch.columns
+            weight = weight.to_numpy(zero_copy_only=False).astype(float)
+            row = np.repeat(np.arange(len(batch)), cols.value_lengths().to_numpy(zero_copy_only=False))
+            col = cols.flatten().to_numpy(zero_copy_only=False)
+            there = np.zeros((len(batch), p))
+            there[row, col] = 1.0
+            # beside[i, a, b]: rank of row i's value of a among the rows that also hold b.
+            beside = np.zeros((len(batch), p, p))
+            beside[row, col] = ranks.flatten().to_numpy(zero_copy_only=False).reshape(-1, patterns)[:, pattern_of]
+            beside *= there[:, None, :]
+            total["xx"] += np.einsum("i,iab,iab->ab", weight, beside, beside)
+            total["xy"] += np.einsum("i,iab,iba->ab", weight, beside, beside)
+        yield _cells(total)
+
+    return _added(ranked, task, p, ["xx", "xy"], [])
+
+
+def _cells(matrices: dict[str, np.ndarray]) -> pa.RecordBatch:
+    size = next(iter(matrices.values())).size
+    return pa.RecordBatch.from_pydict(
+        {"cell": np.arange(size, dtype=np.int32)} | {name: m.ravel() for name, m in matrices.items()})
+
+
+def _added(df: DataFrame, task, p: int, sums: Sequence[str], bounds: Sequence[str]) -> dict[str, np.ndarray]:
+    """Run ``task`` on every partition and add up its matrices; p * p rows reach the driver."""
+    names = [*sums, *bounds]
+    parts = df.mapInArrow(task, ", ".join(["cell int", *[f"{n} double" for n in names]]))
+    best = [(F.min if n == "low" else F.max)(n).alias(n) for n in bounds]
+    out = {n: np.zeros(p * p) for n in names}
+    for row in parts.groupBy("cell").agg(*[F.sum(n).alias(n) for n in sums], *best).collect():
+        for n in names:
+            out[n][row["cell"]] = row[n]
+    return {n: m.reshape(p, p) for n, m in out.items()}
 
 
 def strong_pairs(corr: DataFrame, positions: dict[str, int], threshold: float = 0.7) -> DataFrame:

@@ -31,7 +31,11 @@ SKETCH_ACCURACY = 20_000
 
 def bucket_count(df: DataFrame, groups: Sequence[str]) -> int:
     """Ranges per group so that one range holds at most about a million rows of the largest group."""
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    return buckets_for(df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0)
+
+
+def buckets_for(largest: int) -> int:
+    """The same for a largest group whose row count, or a bound of it, is known."""
     return int(min(MAX_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET))))
 
 

@@ -145,12 +145,9 @@ def correlations(tf: TrainingFeatures, method: str = "spearman", n: int | None =
     """Every pair of the n most complete numeric columns, feature_a before feature_b in table position."""
     pos = tf.positions()
     cols = sorted(tf.most_complete(n), key=pos.__getitem__)
-    rows = tf.rows.select(*cols)
     if method != "spearman":
-        return C.pearson(rows, cols)
-    # A pair has no more rows than its less complete column.
-    present = {r["feature"]: r["non_missing"] for r in tf.column_facts()}
-    return C.spearman(rows, cols, max(present[c] for c in cols) if cols else 0)
+        return C.pearson(tf.rows, cols)
+    return C.spearman(tf.rows, cols, R.KEY)
 
 
 def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:
