@@ -75,6 +75,7 @@ class Page(HTMLParser):
         self.nodes: list[tuple[int, str, frozenset[str]]] = [(-1, "html", frozenset())]
         self.blocks: list[list] = []  # [node, text, linked characters]
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.places: dict[str, list[int]] = {}  # positions in ``open`` by tag, without the root
         self.silent = self.links = 0
         self.run: list[str] = []
         self.linked = 0
@@ -95,16 +96,13 @@ class Page(HTMLParser):
         for tag, _ in self.open[at:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
+            self.places[tag].pop()
         del self.open[at:]
 
     def last_open(self, tags: set[str], within: set[str]) -> int:
         """Position of the innermost open element among ``tags`` that no element of ``within`` encloses more closely."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                return at
-            if self.open[at][0] in within:
-                break
-        return 0
+        at, border = (max((self.places[t][-1] for t in some if self.places.get(t)), default=0) for some in (tags, within))
+        return at if at >= border else 0
 
     def end_head(self) -> None:
         """Close the head if it is the innermost open element; its end tag may be left out."""
@@ -114,6 +112,9 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
+        if tag == "hr":
+            self.end_block()
+            return
         if tag in EMPTY:
             self.run.append(" ")
             return
@@ -129,6 +130,7 @@ class Page(HTMLParser):
             node = len(self.nodes) - 1
         self.silent += tag in SILENT
         self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node))
 
     def handle_endtag(self, tag: str) -> None:

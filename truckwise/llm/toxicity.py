@@ -79,25 +79,27 @@ class ToxicityModel:
     def segments(self, text: str) -> tuple[list[tuple[float, int, int]], int]:
         """Maximal segments (score, first word, end) in order, and the number of words.
 
-        Ruzzo and Tompa's scan; only words of the lexicon can start a segment.
+        Ruzzo and Tompa's scan; only words of the lexicon can start a segment. Each held segment points to the nearest
+        earlier one that starts from a smaller sum, which keeps the scan linear.
         """
         words = WORDS.findall(text.lower())
-        held: list[tuple[float, float, int, int]] = []  # sum before, sum after, first word, end
+        held: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first word, end, pointer
         total, last = 0.0, 0
         for at, score in ((i, s) for i, s in enumerate(map(self.score, words)) if s is not None):
             total += DRIFT * (at - last)
             left, right, first, last = total, total + score, at, at + 1
             total = right
-            while held:
-                j = len(held) - 1
-                while j >= 0 and held[j][0] >= left:
-                    j -= 1
-                if j < 0 or held[j][1] >= right:
+            earlier = len(held) - 1
+            while True:
+                while earlier >= 0 and held[earlier][0] >= left:
+                    earlier = held[earlier][4]
+                if earlier < 0 or held[earlier][1] >= right:
                     break
-                left, first = held[j][0], held[j][2]
-                del held[j:]
-            held.append((left, right, first, last))
-        return [(b - a, first, end) for a, b, first, end in held], len(words)
+                at_segment = earlier
+                left, _, first, _, earlier = held[at_segment]
+                del held[at_segment:]
+            held.append((left, right, first, last, earlier))
+        return [(b - a, first, end) for a, b, first, end, _ in held], len(words)
 
     def surprise(self, text: str) -> float | None:
         """How unlikely the text's best segments are in clean text of its length; None without segments.
