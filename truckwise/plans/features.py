@@ -7,6 +7,8 @@ column list, the pair list, a p x p covariance) reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,18 @@ from truckwise.plans.profiling import STATS_SQL, Profile, long_sql
 from truckwise.sources import readings as R
 
 
-class TrainingFeatures:
-    """The training rows with their profile, and the per-column facts the jobs share."""
+class Features:
+    """Rows of any table with the profile of the named columns, and the per-column facts the jobs share.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.readings = current_readings(spark, folder)
+    ``key`` is unique in ``rows``; missing cells are null.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], key: str):
         # Several small facts (kinds, plans, pairs) are read from the same
-        # training rows; keep them and their per-column statistics cached.
-        self.rows = training_rows(self.readings).persist()
-        self.profile = Profile(self.rows)
+        # rows; keep them and their per-column statistics cached.
+        self.rows = rows.persist()
+        self.key = key
+        self.profile = Profile(self.rows, columns)
         self._stats_rows = None
 
     def column_facts(self) -> list:
@@ -57,11 +61,19 @@ class TrainingFeatures:
         return {r["feature"]: int(r["position"]) for r in self.column_facts()}
 
 
-def numeric_plan(tf: TrainingFeatures, exact: bool = True) -> DataFrame:
+class TrainingFeatures(Features):
+    """The sensor features of the training readings."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.readings = current_readings(spark, folder)
+        super().__init__(training_rows(self.readings), R.PROFILED, R.KEY)
+
+
+def numeric_plan(tf: Features, exact: bool = True) -> DataFrame:
     return I.numeric_plan(tf.profile.long, tf.profile.stats, exact)
 
 
-def categorical_plan(tf: TrainingFeatures) -> DataFrame:
+def categorical_plan(tf: Features) -> DataFrame:
     return I.categorical_plan(tf.profile.stats, tf.profile.counts)
 
 
@@ -84,12 +96,20 @@ def impute_apply(spark: SparkSession, folder: str) -> DataFrame:
     num = I.fill_values(numeric_plan(tf))
     cat = I.fill_values(categorical_plan(tf))
     lab = labelled(tf.readings)
-    filled = I.apply_fill(lab.select("reading_id", "split", *num.keys(), *cat.keys()), num, cat)
+    return filled_cells(lab, ["reading_id", "split"], num, cat)
+
+
+def filled_cells(rows: DataFrame, keep: Sequence[str], num: dict[str, float], cat: dict[str, str]) -> DataFrame:
+    """One row per row and planned column, its gaps filled: numbers in ``value_num``, text in ``value_text``."""
+    filled = I.apply_fill(rows.select(*keep, *num, *cat), num, cat)
     cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value_num"),
                       F.lit(None).cast("string").alias("value_text")) for c in num]
     cells += [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("value_num"),
                        F.col(c).alias("value_text")) for c in cat]
-    return filled.select("reading_id", "split", F.explode(F.array(*cells)).alias("_c")).select("reading_id", "split", "_c.*")
+    if not cells:
+        return filled.limit(0).select(*keep, F.lit("").alias("feature"), F.lit(0.0).alias("value_num"),
+                                      F.lit("").alias("value_text"))
+    return filled.select(*keep, F.explode(F.array(*cells)).alias("_c")).select(*keep, "_c.*")
 
 
 def median_filled(tf: TrainingFeatures) -> tuple[DataFrame, list[str]]:
@@ -141,13 +161,13 @@ def pca_explained_variance(spark: SparkSession, folder: str, k: int = 2) -> Data
     return spark.createDataFrame(rows, "component int, ratio double, cumulative double")
 
 
-def correlations(tf: TrainingFeatures, method: str = "spearman", n: int | None = 20) -> DataFrame:
+def correlations(tf: Features, method: str = "spearman", n: int | None = 20) -> DataFrame:
     """Every pair of the n most complete numeric columns, feature_a before feature_b in table position."""
     pos = tf.positions()
     cols = sorted(tf.most_complete(n), key=pos.__getitem__)
     if method != "spearman":
         return C.pearson(tf.rows, cols)
-    return C.spearman(tf.rows, cols, R.KEY)
+    return C.spearman(tf.rows, cols, tf.key)
 
 
 def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +178,7 @@ def corr_spearman(spark: SparkSession, folder: str) -> DataFrame:
     return correlations(TrainingFeatures(spark, folder), "spearman")
 
 
-def strong_pairs(tf: TrainingFeatures, threshold: float = 0.7, n: int | None = 20) -> DataFrame:
+def strong_pairs(tf: Features, threshold: float = 0.7, n: int | None = 20) -> DataFrame:
     return C.strong_pairs(correlations(tf, "spearman", n), tf.positions(), threshold)
 
 
@@ -182,7 +202,7 @@ def top_pair_points(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return out.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def drop_list(tf: TrainingFeatures, strategy: str = PR.HIGHER_VARIANCE, threshold: float = 0.7,
+def drop_list(tf: Features, strategy: str = PR.HIGHER_VARIANCE, threshold: float = 0.7,
               n: int | None = 20) -> list[tuple[str, str, float]]:
     """Greedy drop decisions over the strong pairs; the strategy is checked before any work."""
     if strategy not in PR.STRATEGIES:
