@@ -68,6 +68,15 @@ def test_rows_stored_otherwise_give_the_same_scores(data):
     assert two == five
 
 
+def test_nothing_else_fills_the_memory_that_boosting_needs(spark, tiny, monkeypatch):
+    made, features = [], M.FE.TrainingFeatures
+    monkeypatch.setattr(M.FE, "TrainingFeatures", lambda *args: made.append(features(*args)) or made[-1])
+    M.write_prepared(spark, tiny)
+    assert made and not made[0].rows.storageLevel.useMemory
+    assert not M.ModelData(spark, tiny).split("train").storageLevel.useMemory
+    assert not B.classifier(QUICK).getCacheNodeIds()
+
+
 def test_split_counts_cover_every_inner_node(spark, fitted):
     path = tempfile.mkdtemp(prefix="trees-") + "/gbt"
     fitted.write().save(path)

@@ -121,6 +121,7 @@ def write_prepared(spark: SparkSession, folder: str) -> tuple[str, Preparation]:
     out = store.new_version(artifact_dir(spark, folder, "prepared"))
     tf = FE.TrainingFeatures(spark, folder)
     prep = fit_preparation(tf)
+    tf.rows.unpersist()
     lab = labelled(tf.readings)
     rows = prep.apply(lab, keep=("reading_id", "split", F.col("label").cast("int").alias("label")))
     # Three writes read the same prepared rows; compute them once.
@@ -154,21 +155,20 @@ def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
 # Model inputs and fitting.
 
 class ModelData:
-    """Prepared splits as (reading_id, split, label, weight, features) rows, cached once."""
+    """Prepared splits as (reading_id, split, label, weight, features) rows.
+
+    They are read from their files each time: boosting needs the memory for its own copy of the rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.path, self.prep = ensure_prepared(spark, folder)
-        self._splits: dict[str, DataFrame] = {}
 
     def split(self, name: str) -> DataFrame:
-        if name not in self._splits:
-            df = self.spark.read.parquet(f"{self.path}/{name}")
-            df = VectorAssembler(inputCols=self.prep.features, outputCol="features").transform(df)
-            df = df.select("reading_id", "split", "label", B.weight_column().alias("weight"), "features")
-            self._splits[name] = df.persist()
-        return self._splits[name]
+        df = self.spark.read.parquet(f"{self.path}/{name}")
+        df = VectorAssembler(inputCols=self.prep.features, outputCol="features").transform(df)
+        return df.select("reading_id", "split", "label", B.weight_column().alias("weight"), "features")
 
 
 def valid_cost(model: GBTClassificationModel, valid: DataFrame) -> float:
