@@ -119,3 +119,16 @@ def test_no_rows_and_single_columns(spark):
     for f in (C.pearson, C.spearman):
         assert [tuple(r) for r in f(df, ["a", "b"]).collect()] == [("a", "b", 0, None)]
         assert f(df, ["a"]).count() == 0
+
+
+def test_ranks_cross_few_bytes(spark):
+    """What is sent per value must not grow by a whole number for each pattern of missing rows."""
+    rng = np.random.default_rng(6)
+    m = rng.normal(size=(20_000, 12))
+    m[rng.random(m.shape) < 0.05] = np.nan
+    df = spark.createDataFrame(m.tolist(), ", ".join(f"c{i} double" for i in range(12))).repartition(2)
+    patterns = np.arange(12)
+    ranked = C._ranked(C._sent(df, [np.empty(0)] * 12, patterns.tolist()), patterns)
+    sent = ranked.selectExpr("sum(length(places) + length(steps)) AS bytes", "sum(items) AS items").first()
+    assert sent["items"] == np.count_nonzero(~np.isnan(m))
+    assert sent["bytes"] < 12 * sent["items"]  # 12 numbers of 8 bytes would be 96

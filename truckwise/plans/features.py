@@ -66,7 +66,8 @@ class TrainingFeatures(Features):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = current_readings(spark, folder)
-        super().__init__(training_rows(self.readings), R.PROFILED, R.KEY)
+        # Kept rows are whole rows: leave out what no feature job reads.
+        super().__init__(training_rows(self.readings).select(R.KEY, *R.PROFILED), R.PROFILED, R.KEY)
 
 
 def numeric_plan(tf: Features, exact: bool = True) -> DataFrame:
