@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from truckwise.operators.ordered import average_ranks, exact_quantiles, running_totals, value_counts
+from truckwise.operators.ordered import average_ranks, counts_near, exact_quantiles, running_totals, value_counts
 
 
 @pytest.fixture()
@@ -49,3 +49,19 @@ def test_results_survive_repartitioning(values):
     a = exact_quantiles(df, ["g"], "v", [0.5]).orderBy("g").collect()
     b = exact_quantiles(df.repartition(13), ["g"], "v", [0.5]).orderBy("g").collect()
     assert a == b
+
+
+def test_quantiles_count_only_values_near_them(spark):
+    df = spark.range(200_000).selectExpr("'a' AS g", "id * 0.5 AS v")
+    near = counts_near(df, ["g"], "v", [0.25, 0.5]).toPandas()
+    assert near.n.sum() == 200_000
+    assert len(near) < 2_000
+    assert exact_quantiles(df, ["g"], "v", [0.25, 0.5]).first()[1:] == pytest.approx((24_999.875, 49_999.75))
+
+
+def test_quantiles_are_exact_when_the_sketch_misses(spark, monkeypatch):
+    monkeypatch.setattr("truckwise.operators.ordered.SKETCH_ACCURACY", 3)
+    df = spark.range(50_000).selectExpr("if(id % 2 = 0, 'a', NULL) AS g", "id * id AS v")
+    found = {r["g"]: r["q_0"] for r in exact_quantiles(df, ["g"], "v", [0.3]).collect()}
+    ids = np.arange(50_000)
+    assert found == {g: pytest.approx(np.quantile(ids[ids % 2 == part] ** 2, 0.3)) for g, part in (("a", 0), (None, 1))}

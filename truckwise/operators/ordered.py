@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
 SKETCH_ACCURACY = 20_000
+# Share of a group's rows on either side of a quantile that are looked at one by one; 20 times the sketch's error.
+MARGIN = 0.001
 
 
 def bucket_count(df: DataFrame, groups: Sequence[str]) -> int:
@@ -102,6 +104,30 @@ def average_ranks(counts: DataFrame, groups: Sequence[str], value_col: str, coun
     return ranked.join(sizes, list(groups), "inner")
 
 
+def counts_near(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
+                margin: float = MARGIN) -> DataFrame:
+    """Distinct values near the quantiles with their row counts ``n``; all others as one row per gap between them.
+
+    Such a row holds the gap's least value, and its greatest in ``_top``.
+    """
+    values = long_df.where(F.col(value_col).isNotNull()).select(*groups, value_col)
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    cuts = values.groupBy(*groups).agg(F.percentile_approx(value_col, ends, SKETCH_ACCURACY).alias("_cuts"))
+    v, c = values.alias("v"), cuts.alias("c")
+    value = F.col(f"v.{value_col}")
+    near, above = F.lit(False), F.lit(0)
+    for i in range(len(probs)):
+        low, high = F.col("c._cuts")[2 * i], F.col("c._cuts")[2 * i + 1]
+        near = near | ((value >= low) & (value <= high))
+        above = above + (value > high).cast("int")
+    # One row per group.
+    joined = v.join(F.broadcast(c), [F.col(f"v.{g}").eqNullSafe(F.col(f"c.{g}")) for g in groups], "inner")
+    marked = joined.select(*[F.col(f"v.{g}").alias(g) for g in groups], value.alias(value_col), above.alias("_gap"),
+                           F.when(near, value).alias("_near"))
+    return marked.groupBy(*groups, "_gap", "_near").agg(
+        F.min(value_col).alias(value_col), F.max(value_col).alias("_top"), F.count(F.lit(1)).alias("n")).drop("_gap", "_near")
+
+
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
                     buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position ``(n - 1) * p`` per group.
@@ -110,8 +136,26 @@ def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, p
     per group with columns ``q_0, q_1, ...`` in the order of ``probs``.
     """
     groups = list(groups)
-    # Read for the range count, the running totals and the group sizes.
-    counts = value_counts(long_df, groups, value_col).persist()
+    if not groups:
+        raise ValueError("exact_quantiles needs at least one group column")
+    # Read for the range count, the running totals, the group sizes and the check below.
+    counts = counts_near(long_df, groups, value_col, probs).persist()
+    hit = _rows_at(counts, groups, value_col, probs, buckets)
+    if not hit.where(F.col("v") < F.col("top")).isEmpty():
+        # The sketch was further off than its margin: count every value.
+        counts.unpersist()
+        counts = value_counts(long_df, groups, value_col).withColumn("_top", F.col(value_col)).persist()
+        hit = _rows_at(counts, groups, value_col, probs, buckets)
+    interp = hit.groupBy(*groups, "qi", "pos").agg(
+        F.min_by("v", "k").alias("lo_v"), F.max_by("v", "k").alias("hi_v"), F.min("k").alias("lo_k")
+    ).select(*groups, "qi", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (F.col("pos") - F.col("lo_k"))).alias("q"))
+    return interp.groupBy(*groups).pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
+        *groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]
+    )
+
+
+def _rows_at(counts: DataFrame, groups: list[str], value_col: str, probs: Sequence[float], buckets: int | None) -> DataFrame:
+    """The counted rows that hold the one or two positions ``k`` beside each quantile."""
     cum = running_totals(counts, groups, value_col, ["n"], buckets)
     sizes = counts.groupBy(*groups).agg(F.sum("n").alias("_size"))
     wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
@@ -126,10 +170,5 @@ def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, p
     cond = [F.col(f"t.{g}").eqNullSafe(F.col(f"c.{g}")) for g in groups]
     cond += [F.col("t.k") >= F.col("c.cum_n") - F.col("c.n"), F.col("t.k") < F.col("c.cum_n")]
     joined = c.join(F.broadcast(t), cond, "inner")
-    hit = joined.select(*[F.col(f"t.{g}").alias(g) for g in groups], "t.qi", "t.pos", "t.k", F.col(f"c.{value_col}").alias("v"))
-    interp = hit.groupBy(*groups, "qi", "pos").agg(
-        F.min_by("v", "k").alias("lo_v"), F.max_by("v", "k").alias("hi_v"), F.min("k").alias("lo_k")
-    ).select(*groups, "qi", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (F.col("pos") - F.col("lo_k"))).alias("q"))
-    return interp.groupBy(*groups).pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
-        *groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]
-    )
+    return joined.select(*[F.col(f"t.{g}").alias(g) for g in groups], "t.qi", "t.pos", "t.k", F.col(f"c.{value_col}").alias("v"),
+                         F.col("c._top").alias("top"))
