@@ -52,3 +52,21 @@ def test_empty_table(spark, documents):
     path = os.path.join(tempfile.mkdtemp(), "tokens")
     token_files.write_token_files(documents([]), path, TOKENIZER)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("name, together", [(token_files.TOKENIZER_FILE, True), ("word_bpe_49k.json", False)])
+def test_new_pieces_are_encoded_together(name, together):
+    with open(os.path.join(os.path.dirname(TOKENIZER), name), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    library, sent = encoder.library, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.library = Recorder()
+    texts = [text or "" for text in TEXTS] + [" ".join(f"word{i}," for i in range(500))]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
+        found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert (len(sent) < 50) == together

@@ -14,6 +14,7 @@ and a bit in it, and numpy unpacks any range at once, also from a memory-mapped
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
 import re
@@ -84,6 +85,9 @@ class Encoder:
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
+        self.starts_piece = np.zeros(2**self.bits, bool)
+        # Byte-level vocabularies write a space as the letter \u0120.
+        self.starts_piece[[i for token, i in self.library.get_vocab().items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -95,6 +99,16 @@ class Encoder:
             # A space marks the piece that starts a text; it stands for the others' missing one.
             pieces[0] = " " + pieces[0]
         new = list(set().union(*split).difference(self.known))
+        # Pieces with no space but the one before them are encoded as one text, where only their first tokens start with a space.
+        plain = [piece for piece in new if " " not in piece]
+        if plain:
+            ids = np.array(self.library.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            starts = 4 * np.flatnonzero(self.starts_piece[ids])
+            # Other kinds of vocabulary have no such tokens.
+            if len(starts) == len(plain):
+                ids = ids.tobytes()
+                self.known.update(zip(plain, [ids[a:b] for a, b in itertools.pairwise([*starts.tolist(), len(ids)])]))
+                new = [piece for piece in new if " " in piece]
         encoded = self.library.encode_batch_fast(
             [piece[1:] if piece[0] == " " else " " + piece for piece in new], add_special_tokens=False)
         for piece, found in zip(new, encoded):
