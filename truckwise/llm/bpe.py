@@ -28,7 +28,8 @@ from truckwise.llm.common import map_batches, read
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
+CONTRACTED_CHARS = 150_000  # of new words per query, whose rows take some hundred bytes a character
 CACHED_WORDS = 600_000
 
 # One row per token: its word, position, id and right neighbour's id. A word whose
@@ -118,8 +119,8 @@ class Codec:
                 rest.append(word)
             else:
                 self.known[word] = rank.to_bytes(4, "little")
-        if rest:
-            self.known.update(zip(rest, self._contract([w.encode() for w in rest])))
+        for part in chunks(rest, CONTRACTED_CHARS):
+            self.known.update(zip(part, self._contract([w.encode() for w in part])))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:

@@ -75,4 +75,10 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
                 schema: str) -> DataFrame:
     """``mapInArrow`` over ``pieces`` of the rows, with this package available to the workers."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: run(pieces(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers serve one task after another: give back what the last one left unused.
+        pa.default_memory_pool().release_unused()
+        yield from run(pieces(batches))
+
+    return df.mapInArrow(task, schema)
