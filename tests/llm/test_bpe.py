@@ -38,6 +38,6 @@ def test_new_words_are_merged_a_few_at_a_time(monkeypatch):
     contract = codec._contract
     monkeypatch.setattr(codec, "_contract", lambda words: sizes.append(sum(map(len, words))) or contract(words))
     # Words made up for the test, nearly all of several tokens.
-    text = " ".join(str(i).translate(str.maketrans("0123456789", "qzxjkvwbyp")) for i in range(40_000))
+    text = " ".join(str(i).translate(str.maketrans("0123456789", "qzxjkvwbyp")) for i in range(80_000))
     assert codec.decode(codec.encode([text])) == [text.encode()]
     assert len(sizes) > 1 and max(sizes) <= bpe.CONTRACTED_CHARS

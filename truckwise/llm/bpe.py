@@ -28,8 +28,10 @@ from truckwise.llm.common import map_batches, read
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
-CHUNK_CHARS = 500_000
-CONTRACTED_CHARS = 150_000  # of new words per query, whose rows take some hundred bytes a character
+CHUNK_CHARS = 2_000_000
+# New words per query that merges them, and token ids per query that decodes them; both take many times their size.
+CONTRACTED_CHARS = 300_000
+DECODED_BYTES = 600_000
 CACHED_WORDS = 600_000
 
 # One row per token: its word, position, id and right neighbour's id. A word whose
@@ -125,6 +127,9 @@ class Codec:
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of token ids stands for."""
+        return [text for part in chunks(encoded, DECODED_BYTES) for text in self._decode(part)]
+
+    def _decode(self, encoded: list[bytes]) -> list[bytes]:
         counts = np.array([len(ids) // 4 for ids in encoded])
         tokens = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
         self.db.register("tokens", pa.table({
@@ -141,8 +146,8 @@ def codec(ranks_file: bytes) -> Codec:
     return Codec(ranks_file)
 
 
-def chunks(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
-    """Lists of whole texts with about ``chars`` characters each; a longer text stands alone."""
+def chunks(texts: Iterable[str | bytes], chars: int) -> Iterator[list]:
+    """Lists of whole texts with about ``chars`` characters (or bytes) each; a longer text stands alone."""
     held: list[str] = []
     size = 0
     for text in texts:
