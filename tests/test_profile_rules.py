@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from truckwise.functions.columns import parse_number, parses_as_number, trimmed
 from truckwise.operators import impute as I
 from truckwise.operators import profile as P
 from truckwise.plans.profiling import Profile
@@ -33,6 +34,24 @@ def test_padded_and_exponent_text_parses(spark):
     assert _kinds(p) == {"t": P.NUMERIC}
 
 
+def test_numbers_are_found_with_one_match(spark):
+    texts = ["12", " 12 \n", "\t1e5\x0b", "12\x85", "12\u00a0", "1 2", "", " ", ".5", "5.", "+.5e-3 ", "\x1c12", "12d", "0x1", "NaN", None]
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_number("t").alias("got"), F.when(parses_as_number("t"), trimmed("t").try_cast("double")).alias("want")).collect()
+    assert [r["got"] for r in read] == [r["want"] for r in read] and sum(r["got"] is not None for r in read) == 6
+    assert "regexp_replace" not in str(parse_number("t"))
+
+
+def test_jobs_unpivot_only_the_columns_they_need(spark, monkeypatch):
+    p = _profile(spark, [(1.5, "a"), (2.5, "b")], "x double, c string", ["x", "c"])
+    assert {(r["feature"], r["position"]) for r in p.cells(["c"]).collect()} == {("c", 2)}
+    assert p.cells([]).count() == p.long.count() == 4
+    read, count = [], P.text_value_counts
+    monkeypatch.setattr(P, "text_value_counts", lambda long, *rest: read.append(long) or count(long, *rest))
+    assert p.counts.count() == 2
+    assert {r["feature"] for r in read[0].collect()} == {"c"}
+
+
 def test_bands(spark):
     def band(n):
         rows = [(f"v{i}",) for i in range(n)]

@@ -26,6 +26,8 @@ PROFILER_MISSING_TOKENS = ("", "na", "NA")
 
 # A decimal number with optional sign, fraction and exponent, after trimming.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same before trimming.
+SPACED_NUMBER_PATTERN = rf"^\s*{NUMBER_PATTERN[1:-1]}\s*$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -46,8 +48,8 @@ def parses_as_number(c: str | Column) -> Column:
 
 def parse_number(c: str | Column) -> Column:
     """The double a number-like text denotes, or null when it does not parse."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    # One match instead of trimming first: the cast ignores white space at the ends.
+    return F.when(col(c).rlike(SPACED_NUMBER_PATTERN), col(c).try_cast("double"))
 
 
 def as_number(df, name: str) -> Column:

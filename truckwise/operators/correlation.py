@@ -110,9 +110,10 @@ def _held(values: DataFrame, cuts: list[np.ndarray]) -> np.ndarray:
         for batch in batches:
             x = _matrix(batch)
             there = ~np.isnan(x)
+            flags = there.astype(np.float32)  # whole numbers up to 2 ** 24, more than the rows of a batch
             for a in range(p):
-                cells = np.searchsorted(cuts[a], x[:, a])[:, None] * p + np.arange(p)
-                total[a] += np.bincount(cells[there & there[:, [a]]], minlength=ranges * p).reshape(ranges, p)
+                part = np.where(there[:, a], np.searchsorted(cuts[a], x[:, a]), ranges)
+                total[a] += (np.arange(ranges)[:, None] == part).astype(np.float32) @ flags
         yield _cells({"n": total})
 
     return _added(values, task, (p, ranges, p), ["n"], [])["n"]

@@ -25,16 +25,20 @@ from truckwise.operators.ordered import exact_quantiles
 NUMERIC, CATEGORICAL, BINARY = "numeric", "categorical", "binary"
 
 
-def unpivot(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def unpivot(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), keep: Sequence[str] = (),
+            only: Sequence[str] | None = None) -> DataFrame:
     """One row per (input row, column): ``feature``, ``position`` (1-based), ``num`` and ``text``.
 
     ``num`` is the double value, text parsed as a number where it parses;
     ``text`` is the raw text of string columns.  Missing cells are kept with
-    both null, so counts of rows per feature stay available.
+    both null, so counts of rows per feature stay available.  ``only`` names
+    the columns to give rows for; positions stay those in ``columns``.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = []
     for i, c in enumerate(columns, start=1):
+        if only is not None and c not in only:
+            continue
         is_text = isinstance(types[c], T.StringType)
         num = parse_number(c) if is_text else F.col(c).cast("double")
         text = F.col(c) if is_text else F.lit(None).cast("string")

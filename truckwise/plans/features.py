@@ -71,7 +71,8 @@ class TrainingFeatures(Features):
 
 
 def numeric_plan(tf: Features, exact: bool = True) -> DataFrame:
-    return I.numeric_plan(tf.profile.long, tf.profile.stats, exact)
+    # Reading the kinds first fills the cached statistics, which the plan would otherwise work out twice at once.
+    return I.numeric_plan(tf.profile.cells(tf.numeric_columns()), tf.profile.stats, exact)
 
 
 def categorical_plan(tf: Features) -> DataFrame:
@@ -116,7 +117,7 @@ def filled_cells(rows: DataFrame, keep: Sequence[str], num: dict[str, float], ca
 def median_filled(tf: TrainingFeatures) -> tuple[DataFrame, list[str]]:
     """Training rows with every numeric column parsed and its gaps filled by the exact median (wide form)."""
     cols = tf.numeric_columns()
-    med = {r["feature"]: r["median"] for r in I.medians(tf.profile.long, tf.profile.stats).collect()}
+    med = {r["feature"]: r["median"] for r in I.medians(tf.profile.cells(cols), tf.profile.stats).collect()}
     rows = tf.rows.select("reading_id", label_expr().alias("label"), *cols)
     return I.apply_fill(rows, med, {}), cols
 

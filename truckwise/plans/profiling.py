@@ -30,14 +30,20 @@ class Profile:
 
     def __init__(self, rows: DataFrame, columns=tuple(R.PROFILED), groups=()):
         self.groups = list(groups)
-        self.long = P.unpivot(rows, list(columns), self.groups)
+        self.rows, self.columns = rows, list(columns)
+        self.long = self.cells(self.columns)
         self.stats = P.column_stats(self.long, self.groups).persist()
         self._counts = None
 
+    def cells(self, only) -> DataFrame:
+        """The long form of some of the columns: a scan that needs few columns should not unpivot all of them."""
+        return P.unpivot(self.rows, self.columns, self.groups, only=only or self.columns)
+
     @property
     def counts(self) -> DataFrame:
         if self._counts is None:
-            self._counts = P.text_value_counts(self.long, self.stats, self.groups).persist()
+            texts = [c for c, kind in self.rows.select(*self.columns).dtypes if kind == "string"]
+            self._counts = P.text_value_counts(self.cells(texts), self.stats, self.groups).persist()
         return self._counts
 
     def numeric_summary(self, exact: bool = True) -> DataFrame:
