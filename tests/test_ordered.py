@@ -59,6 +59,16 @@ def test_quantiles_count_only_values_near_them(spark):
     assert exact_quantiles(df, ["g"], "v", [0.25, 0.5]).first()[1:] == pytest.approx((24_999.875, 49_999.75))
 
 
+def test_any_sample_gives_exact_quantiles(spark):
+    df = spark.range(60_000).selectExpr("element_at(array('a', 'b', NULL), int(id % 3) + 1) AS g", "sqrt(id) AS v")
+    ids = np.arange(60_000)
+    want = {g: pytest.approx(np.quantile(np.sqrt(ids[ids % 3 == part]), 0.5)) for part, g in enumerate(("a", "b", None))}
+    # A fair sample, one of the smallest values, one without group b, and an empty one.
+    for rows in ("id % 7 = 0", "v < 9", "g = 'a' OR g IS NULL", "false"):
+        sample = df.where(rows.replace("id", "round(v * v)"))
+        assert {r["g"]: r["q_0"] for r in exact_quantiles(df, ["g"], "v", [0.5], sample=sample).collect()} == want
+
+
 def test_quantiles_are_exact_when_the_sketch_misses(spark, monkeypatch):
     monkeypatch.setattr("truckwise.operators.ordered.SKETCH_ACCURACY", 3)
     df = spark.range(50_000).selectExpr("if(id % 2 = 0, 'a', NULL) AS g", "id * id AS v")

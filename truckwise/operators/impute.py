@@ -22,21 +22,25 @@ SPECIAL_VALUE = "Missing"
 SKEW_LIMIT = 0.5
 
 
-def medians(long: DataFrame, stats: DataFrame, exact: bool = True, groups: Sequence[str] = ()) -> DataFrame:
-    """Median of ``num`` for every numeric feature: exact, or within a 1e-4 rank error."""
+def medians(long: DataFrame, stats: DataFrame, exact: bool = True, groups: Sequence[str] = (),
+            sample: DataFrame | None = None) -> DataFrame:
+    """Median of ``num`` for every numeric feature: exact, or within a 1e-4 rank error.
+
+    ``sample``, some rows of ``long``, makes exact medians faster.
+    """
     keys = [*groups, "feature"]
     # At most one row per profiled column.
     numeric = F.broadcast(stats.where(F.col("kind") == P.NUMERIC).select(*keys))
     values = long.where(F.col("num").isNotNull()).join(numeric, keys, "left_semi")
     if exact:
-        return exact_quantiles(values, keys, "num", [0.5]).select(*keys, F.col("q_0").alias("median"))
+        return exact_quantiles(values, keys, "num", [0.5], sample=sample).select(*keys, F.col("q_0").alias("median"))
     return values.groupBy(*keys).agg(F.percentile_approx("num", 0.5, 10_000).alias("median"))
 
 
-def numeric_plan(long: DataFrame, stats: DataFrame, exact: bool = True) -> DataFrame:
+def numeric_plan(long: DataFrame, stats: DataFrame, exact: bool = True, sample: DataFrame | None = None) -> DataFrame:
     """Mean when |skew| < 0.5, else the median (also when the skew is undefined), for every numeric column."""
     numeric = stats.where(F.col("kind") == P.NUMERIC)
-    med = medians(long, stats, exact)
+    med = medians(long, stats, exact, sample=sample)
     planned = numeric.join(med, "feature", "left")
     use_mean = F.coalesce(F.abs("skew") < SKEW_LIMIT, F.lit(False))
     return planned.select(

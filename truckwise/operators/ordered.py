@@ -29,6 +29,9 @@ ROWS_PER_BUCKET = 1_000_000
 SKETCH_ACCURACY = 20_000
 # Share of a group's rows on either side of a quantile that are looked at one by one; 20 times the sketch's error.
 MARGIN = 0.001
+# Rows of a sample that finds quantiles' places well enough, and the share for it: 12 times the sample's standard error.
+SAMPLE_ROWS = 400_000
+SAMPLE_MARGIN = 0.01
 
 
 def bucket_count(df: DataFrame, groups: Sequence[str]) -> int:
@@ -105,14 +108,15 @@ def average_ranks(counts: DataFrame, groups: Sequence[str], value_col: str, coun
 
 
 def counts_near(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
-                margin: float = MARGIN) -> DataFrame:
+                margin: float = MARGIN, sample: DataFrame | None = None) -> DataFrame:
     """Distinct values near the quantiles with their row counts ``n``; all others as one row per gap between them.
 
-    Such a row holds the gap's least value, and its greatest in ``_top``.
+    Such a row holds the gap's least value, and its greatest in ``_top``. Groups that ``sample`` lacks have no gaps.
     """
     values = long_df.where(F.col(value_col).isNotNull()).select(*groups, value_col)
+    seen = values if sample is None else sample.where(F.col(value_col).isNotNull())
     ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
-    cuts = values.groupBy(*groups).agg(F.percentile_approx(value_col, ends, SKETCH_ACCURACY).alias("_cuts"))
+    cuts = seen.groupBy(*groups).agg(F.percentile_approx(value_col, ends, SKETCH_ACCURACY).alias("_cuts"))
     v, c = values.alias("v"), cuts.alias("c")
     value = F.col(f"v.{value_col}")
     near, above = F.lit(False), F.lit(0)
@@ -121,28 +125,30 @@ def counts_near(long_df: DataFrame, groups: Sequence[str], value_col: str, probs
         near = near | ((value >= low) & (value <= high))
         above = above + (value > high).cast("int")
     # One row per group.
-    joined = v.join(F.broadcast(c), [F.col(f"v.{g}").eqNullSafe(F.col(f"c.{g}")) for g in groups], "inner")
-    marked = joined.select(*[F.col(f"v.{g}").alias(g) for g in groups], value.alias(value_col), above.alias("_gap"),
-                           F.when(near, value).alias("_near"))
+    joined = v.join(F.broadcast(c), [F.col(f"v.{g}").eqNullSafe(F.col(f"c.{g}")) for g in groups], "left")
+    marked = joined.select(*[F.col(f"v.{g}").alias(g) for g in groups], value.alias(value_col),
+                           F.coalesce(above, F.lit(0)).alias("_gap"), F.when(F.coalesce(near, F.lit(True)), value).alias("_near"))
     return marked.groupBy(*groups, "_gap", "_near").agg(
         F.min(value_col).alias(value_col), F.max(value_col).alias("_top"), F.count(F.lit(1)).alias("n")).drop("_gap", "_near")
 
 
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value_col: str, probs: Sequence[float],
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position ``(n - 1) * p`` per group.
 
     ``long_df`` holds one row per value (nulls are ignored).  Returns one row
     per group with columns ``q_0, q_1, ...`` in the order of ``probs``.
+    ``sample``, some of the same rows, saves a look at all of them to find
+    where the quantiles lie; the result is exact with any sample.
     """
     groups = list(groups)
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
     # Read for the range count, the running totals, the group sizes and the check below.
-    counts = counts_near(long_df, groups, value_col, probs).persist()
+    counts = counts_near(long_df, groups, value_col, probs, MARGIN if sample is None else SAMPLE_MARGIN, sample).persist()
     hit = _rows_at(counts, groups, value_col, probs, buckets)
     if not hit.where(F.col("v") < F.col("top")).isEmpty():
-        # The sketch was further off than its margin: count every value.
+        # The sketch or the sample was further off than its margin: count every value.
         counts.unpersist()
         counts = value_counts(long_df, groups, value_col).withColumn("_top", F.col(value_col)).persist()
         hit = _rows_at(counts, groups, value_col, probs, buckets)

@@ -18,6 +18,7 @@ from truckwise.operators import impute as I
 from truckwise.operators import profile as P
 from truckwise.operators import projection as X
 from truckwise.operators import prune as PR
+from truckwise.operators.ordered import SAMPLE_ROWS
 from truckwise.plans.inputs import current_readings, label_expr, labelled, training_rows
 from truckwise.plans.profiling import STATS_SQL, Profile, long_sql
 from truckwise.sources import readings as R
@@ -60,6 +61,13 @@ class Features:
     def positions(self) -> dict[str, int]:
         return {r["feature"]: int(r["position"]) for r in self.column_facts()}
 
+    def sampled_cells(self, columns: Sequence[str]) -> DataFrame | None:
+        """The long form of enough rows to find where medians lie; none for a table that is hardly larger."""
+        rows = max((r["missing"] + r["non_missing"] for r in self.column_facts()), default=0)
+        if rows < 2 * SAMPLE_ROWS:
+            return None
+        return P.unpivot(self.rows.sample(SAMPLE_ROWS / rows, seed=1), self.profile.columns, only=columns or None)
+
 
 class TrainingFeatures(Features):
     """The sensor features of the training readings."""
@@ -72,7 +80,8 @@ class TrainingFeatures(Features):
 
 def numeric_plan(tf: Features, exact: bool = True) -> DataFrame:
     # Reading the kinds first fills the cached statistics, which the plan would otherwise work out twice at once.
-    return I.numeric_plan(tf.profile.cells(tf.numeric_columns()), tf.profile.stats, exact)
+    cols = tf.numeric_columns()
+    return I.numeric_plan(tf.profile.cells(cols), tf.profile.stats, exact, tf.sampled_cells(cols))
 
 
 def categorical_plan(tf: Features) -> DataFrame:
@@ -117,7 +126,8 @@ def filled_cells(rows: DataFrame, keep: Sequence[str], num: dict[str, float], ca
 def median_filled(tf: TrainingFeatures) -> tuple[DataFrame, list[str]]:
     """Training rows with every numeric column parsed and its gaps filled by the exact median (wide form)."""
     cols = tf.numeric_columns()
-    med = {r["feature"]: r["median"] for r in I.medians(tf.profile.cells(cols), tf.profile.stats).collect()}
+    found = I.medians(tf.profile.cells(cols), tf.profile.stats, sample=tf.sampled_cells(cols))
+    med = {r["feature"]: r["median"] for r in found.collect()}
     rows = tf.rows.select("reading_id", label_expr().alias("label"), *cols)
     return I.apply_fill(rows, med, {}), cols
 
